@@ -16,6 +16,27 @@ from reachkit.sources.tables import read_table
 VIEW_TOPIC = "site_views"
 ID_TOPIC = "site_ids"
 
+# Shared SQL fragment: every 'site_views' message with its fields ``f`` and first rejection reason (NULL = accepted).
+CLASSIFIED_LINES_CTE = """
+t AS (
+  SELECT topic, bus_partition, bus_offset, arrival_ts, msg_key, value,
+         CASE WHEN value IS NULL OR octet_length(value) = 0 THEN NULL ELSE try(decode(value)) END AS txt
+  FROM view_lines WHERE topic = 'site_views'
+),
+s AS (SELECT *, string_split(regexp_replace(txt, ';+$', ''), ';') AS f FROM t),
+classified AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN try_cast(f[2] AS BIGINT) END AS user_id,
+         CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN try_cast(f[1] AS BIGINT) END AS asset_id,
+         f[3] AS age_id, f[4] AS user_seg, CASE WHEN len(f) >= 5 THEN f[5] END AS event_time_raw,
+         CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'empty'
+              WHEN txt IS NULL THEN 'encoding'
+              WHEN len(f) < 4 THEN 'too_few_fields'
+              WHEN (CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN try_cast(f[2] AS BIGINT) END) IS NULL
+                THEN 'bad_id' END AS reason
+  FROM s
+)"""
+
 VIEW_STREAM_SOURCE_SQL = """
 SELECT topic, bus_partition, bus_offset, arrival_ts,
        CASE WHEN value IS NULL THEN NULL ELSE try(decode(value)) END AS value_text

@@ -16,6 +16,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds at least one visible file (works for checkpoint folders too)."""
+    try:
+        return spark.read.format("binaryFile").load(path).select("path").limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
 def completed_keys(spark: SparkSession, path: str, key: str) -> list:
     """Partition values already written under ``path`` (empty when nothing was written)."""
     if not path_exists(spark, path):
