@@ -178,7 +178,7 @@ def reach_state_backfill(spark: SparkSession, data_dir: str, out_dir: str | None
     base = out_dir or new_run_dir(spark, "reach_state_backfill")
     daily_path = f"{base}/daily_sketches"
     state_path = f"{base}/state"
-    from reachkit.streaming.state import completed_keys, path_exists
+    from reachkit.streaming.state import completed_keys, path_exists, write_partition
 
     if not path_exists(spark, daily_path):
         store_sketches(daily_sketches(_views(spark, data_dir), lg_k), daily_path)
@@ -196,10 +196,10 @@ def reach_state_backfill(spark: SparkSession, data_dir: str, out_dir: str | None
         if prev:
             prior = load_sketches(spark, state_path).where(F.col("day") == F.lit(prev[-1]))
             parts = parts.unionByName(prior.select("audience", "sketch"))
-        names = spark.createDataFrame([(a,) for a in AUDIENCES], "audience string")
-        state = names.join(hll.merge(parts, ["audience"]), "audience", "left").select(
-            F.lit(day).alias("day"), "audience", "sketch", F.lit(lg_k).alias("lg_k"))
-        store_sketches(state.select(*SKETCH_COLUMNS), state_path)
+        # A few sketch rows per day: one partition, so the merge needs no shuffle. The first
+        # calendar day has rows, so every audience is present from then on.
+        state = hll.merge(parts.coalesce(1), ["audience"]).select("audience", "sketch", F.lit(lg_k).alias("lg_k"))
+        write_partition(state, state_path, "day", day.isoformat())
         done.add(day)
     state = load_sketches(spark, state_path).select("day", "audience", F.col("sketch").alias("overall"))
     joined = state.join(daily.select("day", "audience", "sketch"), ["day", "audience"], "left")

@@ -32,9 +32,13 @@ def completed_keys(spark: SparkSession, path: str, key: str) -> list:
 
 
 def write_partition(df: DataFrame, path: str, key: str, value) -> None:
-    """Replace the ``key=value`` partition of a table with ``df`` (idempotent per batch)."""
-    (df.withColumn(key, F.lit(value)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(key).parquet(path))
+    """Replace the ``key=value`` partition of a table with ``df`` (idempotent per batch).
+
+    The partition folder is written directly, so no other partition is touched
+    and a rerun of the same batch simply rewrites it. ``value`` is an integer
+    or a date, whose folder names need no escaping.
+    """
+    df.drop(key).write.mode("overwrite").parquet(f"{path}/{key}={value}")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
