@@ -72,7 +72,7 @@ def daily_reach(events: DataFrame, day_col: F.Column, lg_k: int = DEFAULT_LG_K)
         F.count(F.lit(1)).alias("records"),
         *[F.hll_sketch_agg(F.when(pred, F.col("user_id")), lg_k).alias(f"sk_{name}") for name, pred in segs.items()],
     )
-    days = day_calendar(per_day).join(per_day, "day", "left")
+    days = day_calendar(events.select(day_col.alias("day"))).join(per_day, "day", "left")
     # One row per day: the window sees only the calendar, never the events.
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = days.select(

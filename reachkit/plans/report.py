@@ -40,7 +40,8 @@ def exact_report(views: DataFrame) -> DataFrame:
     first = exact.first_seen(flags, AUDIENCES, "batch")
     first = first.unionByName(exact.overlap_entries(first, "male", "age_18_34", OVERLAP))
     news = exact.new_per_batch(first)
-    grid = with_names(hour_calendar(flags, "batch", "batch"), AUDIENCES + [OVERLAP])
+    grid = with_names(hour_calendar(views.select(utc_hour("arrival_ts").alias("batch")), "batch", "batch"),
+                      AUDIENCES + [OVERLAP])
     out = grid.join(per_batch, ["batch", "audience"], "left").join(news, ["batch", "audience"], "left")
     out = exact.running_sum(out, "new_users", "users_overall")
     is_overlap = F.col("audience") == OVERLAP
@@ -52,7 +53,7 @@ def exact_report(views: DataFrame) -> DataFrame:
 
 def approx_report(views: DataFrame, lg_k: int = hll.DEFAULT_LG_K) -> DataFrame:
     sk = hll.sketch_by(views, [utc_hour("arrival_ts").alias("batch_hour")], standard_audiences(), lg_k=lg_k)
-    grid = with_names(hour_calendar(sk), AUDIENCES)
+    grid = with_names(hour_calendar(views.select(utc_hour("arrival_ts").alias("batch_hour"))), AUDIENCES)
     run = hll.running(grid.join(sk.select("batch_hour", "audience", "sketch"), ["batch_hour", "audience"], "left"),
                       ["audience"], "batch_hour")
     singles = run.select("batch_hour", F.col("audience").alias("segment"),

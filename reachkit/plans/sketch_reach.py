@@ -103,7 +103,8 @@ def approx_reach_date_range(spark: SparkSession, data_dir: str, start_day: str |
 def _daily_running(views: DataFrame, lg_k: int) -> DataFrame:
     """Calendar-complete daily and running sketches per audience."""
     daily = daily_sketches(views, lg_k)
-    grid = with_names(day_calendar(daily), AUDIENCES)
+    # The calendar comes from a one-column min/max scan, so the sketch aggregate runs once.
+    grid = with_names(day_calendar(views.select(utc_date("arrival_ts").alias("day"))), AUDIENCES)
     filled = grid.join(daily.select("day", "audience", "sketch"), ["day", "audience"], "left")
     return hll.running(filled, ["audience"], "day")
 
@@ -130,7 +131,7 @@ def rolling_7day_reach(spark: SparkSession, data_dir: str, window_days: int = 7,
     """Estimated distinct users over the trailing ``window_days`` days, by merging daily sketches."""
     views = _views(spark, data_dir).select("arrival_ts", "user_id")
     daily = views.groupBy(utc_date("arrival_ts").alias("day")).agg(F.hll_sketch_agg("user_id", lg_k).alias("sk"))
-    filled = day_calendar(daily).join(daily, "day", "left")
+    filled = day_calendar(views.select(utc_date("arrival_ts").alias("day"))).join(daily, "day", "left")
     w = Window.orderBy("day").rowsBetween(-(window_days - 1), Window.currentRow)
     return filled.select("day", hll.estimate(F.hll_union_agg("sk").over(w)).alias("users_7d"))
 

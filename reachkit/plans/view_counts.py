@@ -151,7 +151,7 @@ def exact_distinct_running(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = exact.distinct_per_batch(flags, AUDIENCES, "day").withColumnRenamed("users", "users_day")
     first = _store_first_seen(spark, exact.first_seen(flags, AUDIENCES, "day"), "exact_distinct_running")
     news = exact.new_per_batch(first).withColumnRenamed("batch", "day")
-    grid = with_names(day_calendar(flags), AUDIENCES)
+    grid = with_names(day_calendar(views.select(utc_date("arrival_ts").alias("day"))), AUDIENCES)
     out = (grid.join(daily, ["day", "audience"], "left")
            .join(news, ["day", "audience"], "left")
            .withColumnRenamed("day", "batch"))
@@ -191,7 +191,7 @@ def exact_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     both = exact.overlap_entries(first, "male", "age_18_34", "both")
     news = exact.new_per_batch(first.unionByName(both))
     wide = news.groupBy("batch").pivot("audience", ["male", "age_18_34", "both"]).agg(F.first("new_users"))
-    cal = day_calendar(flags).withColumnRenamed("day", "batch")
+    cal = day_calendar(views.select(utc_date("arrival_ts").alias("day"))).withColumnRenamed("day", "batch")
     out = cal.join(wide, "batch", "left").withColumn("_k", F.lit(0))
     for src, dst in [("male", "male_overall"), ("age_18_34", "age_18_34_overall"), ("both", "overlap_overall")]:
         out = exact.running_sum(out, src, dst, partition_by="_k")
