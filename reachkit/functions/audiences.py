@@ -59,17 +59,14 @@ def defined_audiences(defs: list[dict]) -> dict[str, Column]:
     return preds
 
 
-def qualifying(audiences: Mapping[str, Column], id_col: str = "user_id") -> Column:
-    """Array of the audience names a row qualifies for (rows without an id qualify for none)."""
-    names = [F.when(pred & F.col(id_col).isNotNull(), F.lit(name)) for name, pred in audiences.items()]
-    return F.filter(F.array(*names), lambda x: x.isNotNull())
-
-
-def explode_audiences(df: DataFrame, audiences: Mapping[str, Column], id_col: str = "user_id",
-                      name: str = "audience") -> DataFrame:
-    """One row per (row, audience it qualifies for); the row count grows by at most len(audiences)."""
-    return df.withColumn(name, F.explode(qualifying(audiences, id_col)))
+def matching_names(preds: Mapping[str, Column], id_col: str | None = None) -> Column:
+    """Array of the names whose predicate a row satisfies; with ``id_col``, rows without an id match none.
 
-
-def audience_names(audiences: Mapping[str, Column]) -> Column:
-    return F.array(*[F.lit(n) for n in audiences])
+    Exploding it gives one row per (row, matching segment): a fan-out bounded by
+    the number of segments.
+    """
+    names = []
+    for name, pred in preds.items():
+        cond = pred if id_col is None else (pred & F.col(id_col).isNotNull())
+        names.append(F.when(cond, F.lit(name)))
+    return F.filter(F.array(*names), lambda x: x.isNotNull())

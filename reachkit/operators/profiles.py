@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from reachkit.functions.audiences import matching_names
 
 PROFILE_COLUMNS = ["user_id", "age_id", "user_seg", "updated_at", "export_file"]
 HISTORY_COLUMNS = ["user_id", "valid_from", "valid_to", "age_id", "user_seg", "export_file", "is_current"]
@@ -69,6 +70,5 @@ def merge_history(stored: DataFrame, export_rows: DataFrame) -> DataFrame:
 
 def memberships(rows: DataFrame, preds: dict[str, F.Column], name: str = "segment_name") -> DataFrame:
     """Distinct (segment, user) pairs for rows matching each segment's predicate."""
-    tags = F.filter(F.array(*[F.when(p, F.lit(n)) for n, p in preds.items()]), lambda x: x.isNotNull())
-    return (rows.where(F.col("user_id").isNotNull()).select("user_id", F.explode(tags).alias(name))
+    return (rows.where(F.col("user_id").isNotNull()).select("user_id", F.explode(matching_names(preds)).alias(name))
             .distinct())

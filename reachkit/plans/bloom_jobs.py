@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachkit.functions.audiences import AGE_18_34, MALE, defined_audiences, segment_defs_rows
+from reachkit.functions.audiences import AGE_18_34, MALE, defined_audiences, matching_names, segment_defs_rows
 from reachkit.functions.bloomhash import MD5, XXHASH64, theory_fpr
 from reachkit.operators import bloom
 from reachkit.operators.profiles import memberships
@@ -90,9 +90,8 @@ def bloom_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = read_table(spark, data_dir, "user_profiles")
     specs = catalog_specs(spark, data_dir)
     preds = defined_audiences(segment_defs_rows(read_table(spark, data_dir, "segment_defs")))
-    tags = F.filter(F.array(*[F.when(p, F.lit(n)) for n, p in preds.items()]), lambda x: x.isNotNull())
     per_export_members = (profiles.where(F.col("user_id").isNotNull())
-                          .select("export_file", "user_id", F.explode(tags).alias("base")).distinct())
+                          .select("export_file", "user_id", F.explode(matching_names(preds)).alias("base")).distinct())
     exports = profiles.select("export_file").distinct()
     # Keyed specs: one per (segment, export); the merged filter drops the export key again.
     keyed_members = per_export_members.select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachkit.functions import lines
-from reachkit.functions.audiences import standard_audiences
+from reachkit.functions.audiences import matching_names, standard_audiences
 from reachkit.functions.timecols import utc_date
 from reachkit.operators import ingest
 from reachkit.session import new_run_dir
@@ -202,8 +202,6 @@ def exact_union(spark: SparkSession, data_dir: str) -> DataFrame:
         "arrival_ts", "user_id", "age_id", "user_seg", F.lit(False).alias("v"), F.lit(True).alias("l"))
     both = views.unionByName(parsed)
     preds = standard_audiences()
-    tagged = both.withColumn("audience", F.explode(F.filter(
-        F.array(*[F.when(p & F.col("user_id").isNotNull(), F.lit(n)) for n, p in preds.items()]),
-        lambda x: x.isNotNull())))
+    tagged = both.withColumn("audience", F.explode(matching_names(preds, "user_id")))
     return tagged.groupBy("audience", "user_id").agg(
         F.min("arrival_ts").alias("first_seen"), F.bool_or("v").alias("in_views"), F.bool_or("l").alias("in_lines"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachkit.functions.audiences import defined_audiences, segment_defs_rows
+from reachkit.functions.audiences import defined_audiences, matching_names, segment_defs_rows
 from reachkit.functions.timecols import utc_date
 from reachkit.operators import profiles as prof
 from reachkit.session import new_run_dir
@@ -271,8 +271,7 @@ def asof_segment_reach_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     cond = ((hits.user_id == hist.h_user) & (hits.arrival_ts >= hist.valid_from)
             & (hist.valid_to.isNull() | (hits.arrival_ts < hist.valid_to)))
     matched = hits.join(hist, cond).select(utc_date("arrival_ts").alias("day"), "user_id", "age_id", "user_seg")
-    tags = F.filter(F.array(*[F.when(p, F.lit(n)) for n, p in preds.items()]), lambda x: x.isNotNull())
-    per_seg = (matched.select("day", "user_id", F.explode(tags).alias("segment_name"))
+    per_seg = (matched.select("day", "user_id", F.explode(matching_names(preds)).alias("segment_name"))
                .groupBy("day", "segment_name").agg(F.count_distinct("user_id").alias("users")))
     days = views.select(utc_date("arrival_ts").alias("day")).distinct()
     grid = days.withColumn("segment_name", F.explode(F.array(*[F.lit(n) for n in preds])))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reachkit.functions.audiences import standard_audiences
 from reachkit.functions.timecols import utc_date, utc_hour, week_monday
 from reachkit.operators import sketches as hll
-from reachkit.operators.calendar import day_calendar, hour_calendar, with_names
+from reachkit.operators.calendar import day_calendar, with_names
 from reachkit.session import new_run_dir
 from reachkit.sources.tables import read_table
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachkit.functions.audiences import AGE_18_34_LABEL, MALE_CODE, standard_audiences
+from reachkit.functions.audiences import AGE_18_34_LABEL, MALE_CODE, matching_names, standard_audiences
 from reachkit.functions.timecols import utc_date, utc_hour
 from reachkit.operators import counts, exact
 from reachkit.operators.calendar import day_calendar, hour_calendar, with_names
@@ -295,9 +295,7 @@ def reach_frequency_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per audience over the whole span: distinct users, distinct views of qualifying rows, views per user."""
     views = read_table(spark, data_dir, "site_views").select("view_id", "user_id", "user_seg", "age_id")
     preds = standard_audiences()
-    tagged = views.withColumn(
-        "audience", F.explode(F.filter(F.array(*[F.when(p, F.lit(n)) for n, p in preds.items()]),
-                                       lambda x: x.isNotNull())))
+    tagged = views.withColumn("audience", F.explode(matching_names(preds)))
     g = tagged.groupBy("audience").agg(F.count_distinct("user_id").alias("users"),
                                        F.count_distinct("view_id").alias("views"))
     names = views.sparkSession.createDataFrame([(n,) for n in AUDIENCES], "audience string")
