@@ -8,11 +8,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job in this library relies on or benefits from.
+# Settings every job in this library relies on or benefits from. Adaptive execution sizes
+# shuffle partitions from measured map output (about 128 MB each), splits skewed join
+# partitions (a shared account can hold a large share of all views), and turns joins with
+# small measured sides into broadcasts. Scans split files into 128 MB partitions.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
