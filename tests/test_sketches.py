@@ -24,8 +24,14 @@ def exact_running(spark, sf001):
     return by_key(view_counts.exact_distinct_running(spark, sf001).toPandas(), ["day", "audience"])
 
 
-def test_approx_distinct_running_within_bounds(spark, sf001, exact_running):
-    got = sketch_reach.approx_distinct_running(spark, sf001).toPandas()
+@pytest.fixture(params=["sf0.01", "odd"])
+def any_dir(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+def test_approx_distinct_running_within_bounds(spark, any_dir):
+    exact_running = by_key(view_counts.exact_distinct_running(spark, any_dir).toPandas(), ["day", "audience"])
+    got = sketch_reach.approx_distinct_running(spark, any_dir).toPandas()
     assert len(got) == len(exact_running)
     for r in got.to_dict("records"):
         e = exact_running[(r["day"], r["audience"])]
@@ -52,9 +58,9 @@ def test_state_backfill_matches_running_and_resumes(spark, sf001, exact_running,
         assert (r["overlap_overall"] is None or pd.isna(r["overlap_overall"])) == (r["audience"] != "all")
 
 
-def test_approx_overlap_within_union_bound(spark, sf001):
-    exact = by_key(view_counts.exact_overlap(spark, sf001).toPandas(), ["day"])
-    for r in sketch_reach.approx_overlap(spark, sf001).toPandas().to_dict("records"):
+def test_approx_overlap_within_union_bound(spark, any_dir):
+    exact = by_key(view_counts.exact_overlap(spark, any_dir).toPandas(), ["day"])
+    for r in sketch_reach.approx_overlap(spark, any_dir).toPandas().to_dict("records"):
         e = exact[(r["day"],)]
         union = e["male_overall"] + e["age_18_34_overall"] - e["overlap_overall"]
         assert close(r["male_overall"], e["male_overall"])
@@ -63,14 +69,14 @@ def test_approx_overlap_within_union_bound(spark, sf001):
         assert 0 <= r["overlap_overall"] <= min(r["male_overall"], r["age_18_34_overall"])
 
 
-def test_batch_and_segment_estimates(spark, sf001):
-    exact = by_key(view_counts.exact_distinct_segment(spark, sf001).toPandas(), ["batch_hour", "audience"])
-    got = sketch_reach.approx_distinct_segment(spark, sf001).toPandas()
+def test_batch_and_segment_estimates(spark, any_dir):
+    exact = by_key(view_counts.exact_distinct_segment(spark, any_dir).toPandas(), ["batch_hour", "audience"])
+    got = sketch_reach.approx_distinct_segment(spark, any_dir).toPandas()
     assert len(got) == len(exact)
     for r in got.to_dict("records"):
         assert close(r["users_est"], exact[(r["batch_hour"], r["audience"])]["users"])
-    per_hour = by_key(view_counts.exact_distinct_batch(spark, sf001).toPandas(), ["batch_hour"])
-    for r in sketch_reach.approx_distinct_batch(spark, sf001).toPandas().to_dict("records"):
+    per_hour = by_key(view_counts.exact_distinct_batch(spark, any_dir).toPandas(), ["batch_hour"])
+    for r in sketch_reach.approx_distinct_batch(spark, any_dir).toPandas().to_dict("records"):
         assert close(r["users_est"], per_hour[(r["batch_hour"],)]["users"])
 
 
@@ -138,7 +144,8 @@ def test_precision_sweep_bounds(spark, sf001):
         assert abs(r["rel_error"]) <= bound or abs(r["estimate"] - r["exact"]) <= 2, r
 
 
-def test_segment_matrix_and_combos(spark, sf001):
+def test_segment_matrix_and_combos(spark, any_dir):
+    sf001 = any_dir
     exact = by_key(segment_overlap.segment_overlap_matrix(spark, sf001).toPandas(), ["segment_a", "segment_b"])
     approx = segment_overlap.segment_overlap_matrix_approx(spark, sf001).toPandas()
     assert len(approx) == len(exact) == 21

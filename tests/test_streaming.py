@@ -204,3 +204,26 @@ def test_stream_reach_matches_exact(spark, sf001):
             aud, "users_overall"]
     union = exact.loc["all", "users_overall"]
     assert abs(approx.loc["male&age_18_34", "users_overall"] - exact.loc["male&age_18_34", "users_overall"]) <= 0.05 * union
+
+
+def test_bloom_stream_within_membership_bounds(spark, sf001):
+    import math
+
+    got = jobs.site_view_reach_stream_bloom(spark, sf001).toPandas().set_index("audience")
+    con = duck_for(sf001)
+    seen = con.execute("""
+        WITH t AS (
+          SELECT CASE WHEN value IS NULL OR octet_length(value) = 0 THEN NULL ELSE try(decode(value)) END AS txt
+          FROM view_lines
+        ),
+        s AS (SELECT string_split(regexp_replace(txt, ';+$', ''), ';') AS f FROM t WHERE txt IS NOT NULL)
+        SELECT DISTINCT CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN try_cast(f[2] AS BIGINT) END AS user_id
+        FROM s WHERE len(f) >= 2""").df().dropna()
+    ids = set(int(x) for x in seen["user_id"])
+    assert abs(got.loc["all", "users_overall"] - len(ids)) <= 0.05 * len(ids)
+    for seg, cond in [("male", "user_seg = 'M'"), ("age_18_34", "age_id = '18-34'")]:
+        members = set(int(x) for x in con.execute(
+            f"SELECT DISTINCT user_id FROM user_profiles WHERE {cond} AND user_id IS NOT NULL").df()["user_id"])
+        m, n = len(ids & members), len(ids - members)
+        p = (1 - math.exp(-5 * len(members) / 7_298_441)) ** 5
+        assert 0.95 * m - 2 <= got.loc[seg, "users_overall"] <= 1.05 * (m + p * n) + 2
