@@ -43,16 +43,26 @@ FROM site_views WHERE user_id IS NOT NULL GROUP BY user_id
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user: distinct views, active days and assets, first and last arrival, and the latest labels."""
+    """Per user: distinct views, active days and assets, first and last arrival, and the latest labels.
+
+    Views are first reduced to one row per (user, day, asset): a view id belongs
+    to exactly one such group, so the user's distinct views are the sum of the
+    groups' counts, and the day and asset counts run over the reduced rows.
+    """
     views = read_table(spark, data_dir, "site_views").where(F.col("user_id").isNotNull())
-    last = F.max_by(F.struct("user_seg", "age_id"), F.struct("arrival_ts", "view_id"))
-    g = views.groupBy("user_id").agg(
+    cells = views.groupBy("user_id", utc_date("arrival_ts").alias("day"), "asset_id").agg(
         F.count_distinct("view_id").alias("views"),
-        F.count_distinct(utc_date("arrival_ts")).alias("active_days"),
-        F.count_distinct("asset_id").alias("assets"),
         F.min("arrival_ts").alias("first_arrival"),
         F.max("arrival_ts").alias("last_arrival"),
-        last.alias("_last"))
+        F.max_by(F.struct("arrival_ts", "view_id", "user_seg", "age_id"), F.struct("arrival_ts", "view_id")).alias("_l"))
+    g = cells.groupBy("user_id").agg(
+        F.sum("views").cast("bigint").alias("views"),
+        F.count_distinct("day").alias("active_days"),
+        F.count_distinct("asset_id").alias("assets"),
+        F.min("first_arrival").alias("first_arrival"),
+        F.max("last_arrival").alias("last_arrival"),
+        F.max_by(F.struct(F.col("_l.user_seg").alias("user_seg"), F.col("_l.age_id").alias("age_id")),
+                 F.struct(F.col("_l.arrival_ts"), F.col("_l.view_id"))).alias("_last"))
     return g.select("user_id", "views", "active_days", "assets", "first_arrival", "last_arrival",
                     F.col("_last.user_seg").alias("last_user_seg"), F.col("_last.age_id").alias("last_age_id"))
 

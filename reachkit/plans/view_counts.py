@@ -296,8 +296,9 @@ def reach_frequency_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     views = read_table(spark, data_dir, "site_views").select("view_id", "user_id", "user_seg", "age_id")
     preds = standard_audiences()
     tagged = views.withColumn("audience", F.explode(matching_names(preds)))
-    g = tagged.groupBy("audience").agg(F.count_distinct("user_id").alias("users"),
-                                       F.count_distinct("view_id").alias("views"))
+    # A view id belongs to one user (or to no user), so distinct views per (audience, user) add up.
+    per_user = tagged.groupBy("audience", "user_id").agg(F.count_distinct("view_id").alias("v"))
+    g = per_user.groupBy("audience").agg(F.count("user_id").alias("users"), F.sum("v").alias("views"))
     names = views.sparkSession.createDataFrame([(n,) for n in AUDIENCES], "audience string")
     out = names.join(g, "audience", "left")
     users = F.coalesce("users", F.lit(0)).cast("bigint")
