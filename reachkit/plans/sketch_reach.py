@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reachkit.functions.audiences import standard_audiences
 from reachkit.functions.timecols import utc_date, utc_hour, week_monday
+from reachkit.operators import exact
 from reachkit.operators import sketches as hll
 from reachkit.operators.calendar import day_calendar, with_names
 from reachkit.session import new_run_dir
@@ -210,3 +211,27 @@ def reach_state_backfill(spark: SparkSession, data_dir: str, out_dir: str | None
     return joined.join(both, "day").select(
         "day", "audience", hll.estimate("sketch").alias("users_day"), hll.estimate("overall").alias("users_overall"),
         F.when(F.col("audience") == "all", hll.overlap(F.col("m"), F.col("a"))).alias("overlap_overall"))
+
+
+def reach_estimate_error(spark: SparkSession, data_dir: str, lg_k: int = hll.DEFAULT_LG_K) -> DataFrame:
+    """Daily quality monitor of the approximate method: estimated against exact running reach per audience.
+
+    One row per day and audience with the exact users since the first day, the
+    sketch estimate, and the relative error (NULL when the exact count is 0).
+    Both figures come from the same per-(day, user) reduction of the views.
+    """
+    views = _views(spark, data_dir)
+    flags = exact.user_batch_flags(views, utc_date("arrival_ts"), standard_audiences(), batch_name="batch")
+    first = exact.first_seen(flags, AUDIENCES, "batch")
+    news = exact.new_per_batch(first)
+    grid = with_names(day_calendar(views.select(utc_date("arrival_ts").alias("day"))), AUDIENCES).withColumnRenamed(
+        "day", "batch")
+    counted = exact.running_sum(grid.join(news, ["batch", "audience"], "left"), "new_users", "exact_overall")
+    est = _daily_running(views, lg_k).select(F.col("day").alias("batch"), "audience",
+                                              hll.estimate("overall_sketch").alias("estimate"))
+    out = counted.join(est, ["batch", "audience"], "left")
+    return out.select(
+        F.col("batch").alias("day"), "audience", F.col("exact_overall").alias("exact_users"),
+        F.coalesce("estimate", F.lit(0)).cast("bigint").alias("estimated_users"),
+        F.when(F.col("exact_overall") > 0,
+               (F.col("estimate") - F.col("exact_overall")) / F.col("exact_overall")).alias("rel_error"))

@@ -190,3 +190,12 @@ def test_inclusion_exclusion_bounded_by_union(spark):
         F.hll_sketch_agg(F.when(F.col("id") % 2 == 0, F.col("id")), 12).alias("a"),
         F.hll_sketch_agg(F.when(F.col("id") % 2 == 1, F.col("id")), 12).alias("b"))
     assert 0 <= disjoint.select(hll.overlap(F.col("a"), F.col("b"))).first()[0] <= 5_000
+
+
+def test_estimate_error_monitor(spark, any_dir):
+    got = sketch_reach.reach_estimate_error(spark, any_dir).toPandas()
+    exact = by_key(view_counts.exact_distinct_running(spark, any_dir).toPandas(), ["day", "audience"])
+    assert len(got) == len(exact)
+    for r in got.to_dict("records"):
+        assert r["exact_users"] == exact[(r["day"], r["audience"])]["users_overall"]
+        assert close(r["estimated_users"], r["exact_users"])
