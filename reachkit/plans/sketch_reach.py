@@ -17,6 +17,7 @@ from reachkit.operators import exact
 from reachkit.operators import sketches as hll
 from reachkit.operators.calendar import day_calendar, with_names
 from reachkit.session import new_run_dir
+from reachkit.streaming.state import completed_keys, path_exists, write_partition
 from reachkit.sources.tables import read_table
 
 AUDIENCES = ["all", "male", "age_18_34"]
@@ -180,27 +181,31 @@ def reach_state_backfill(spark: SparkSession, data_dir: str, out_dir: str | None
     base = out_dir or new_run_dir(spark, "reach_state_backfill")
     daily_path = f"{base}/daily_sketches"
     state_path = f"{base}/state"
-    from reachkit.streaming.state import completed_keys, path_exists, write_partition
-
     if not path_exists(spark, daily_path):
         store_sketches(daily_sketches(_views(spark, data_dir), lg_k), daily_path)
     daily = load_sketches(spark, daily_path)
     # The list of days is the calendar of the span: one small row per day.
     days = [r[0] for r in day_calendar(daily).orderBy("day").collect()]
+    with_rows = set(completed_keys(spark, daily_path, "day"))
     done = set(completed_keys(spark, state_path, "day"))
     todo = [d for d in days if d not in done]
     if max_days is not None:
         todo = todo[:max_days]
+    part_schema = "audience string, sketch binary, lg_k int"
     for day in todo:
         prev = [d for d in days if d < day and d in done]
-        today = daily.where(F.col("day") == F.lit(day)).select("audience", "sketch")
-        parts = today
+        # Each step reads just two partition folders: the day's sketches and the previous state.
+        parts = []
+        if day in with_rows:
+            parts.append(spark.read.schema(part_schema).parquet(f"{daily_path}/day={day.isoformat()}"))
         if prev:
-            prior = load_sketches(spark, state_path).where(F.col("day") == F.lit(prev[-1]))
-            parts = parts.unionByName(prior.select("audience", "sketch"))
+            parts.append(spark.read.schema(part_schema).parquet(f"{state_path}/day={prev[-1].isoformat()}"))
+        merged = parts[0].select("audience", "sketch")
+        for extra in parts[1:]:
+            merged = merged.unionByName(extra.select("audience", "sketch"))
         # A few sketch rows per day: one partition, so the merge needs no shuffle. The first
         # calendar day has rows, so every audience is present from then on.
-        state = hll.merge(parts.coalesce(1), ["audience"]).select("audience", "sketch", F.lit(lg_k).alias("lg_k"))
+        state = hll.merge(merged.coalesce(1), ["audience"]).select("audience", "sketch", F.lit(lg_k).alias("lg_k"))
         write_partition(state, state_path, "day", day.isoformat())
         done.add(day)
     state = load_sketches(spark, state_path).select("day", "audience", F.col("sketch").alias("overall"))
