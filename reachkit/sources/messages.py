@@ -43,6 +43,24 @@ def landed_messages(spark: SparkSession, path: str, streaming: bool = False,
     return reader.parquet(path)
 
 
+def text_messages(spark: SparkSession, path: str, topic: str = "site_views", streaming: bool = True,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of text files replayed as messages of one topic, in the landed layout.
+
+    Each line becomes a message value. Text files carry no bus position or broker
+    time, so ``bus_partition`` and ``bus_offset`` are NULL and ``arrival_ts`` is the
+    processing time of the micro-batch that reads the line.
+    """
+    reader = spark.readStream if streaming else spark.read
+    if streaming and max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.option("wholetext", "false").text(path)
+    return lines.select(
+        F.lit(topic).alias("topic"), F.lit(None).cast("int").alias("bus_partition"),
+        F.lit(None).cast("bigint").alias("bus_offset"), F.current_timestamp().alias("arrival_ts"),
+        F.lit(None).cast("binary").alias("msg_key"), F.encode(F.col("value"), "UTF-8").alias("value"))
+
+
 def kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: str | list[str], streaming: bool = True,
                    **options: str) -> DataFrame:
     """Messages read from Kafka, renamed to the landed layout (needs the Kafka connector on the classpath)."""

@@ -227,3 +227,32 @@ def test_bloom_stream_within_membership_bounds(spark, sf001):
         m, n = len(ids & members), len(ids - members)
         p = (1 - math.exp(-5 * len(members) / 7_298_441)) ** 5
         assert 0.95 * m - 2 <= got.loc[seg, "users_overall"] <= 1.05 * (m + p * n) + 2
+
+
+def test_text_replay_with_one_second_batches(spark, scratch, capsys):
+    import os
+    import time
+
+    from reachkit.sources.messages import text_messages
+    from tests.streams import line_for
+
+    src, base = f"{scratch}/text", f"{scratch}/out"
+    os.makedirs(src)
+    with open(f"{src}/part0.txt", "w") as fh:
+        fh.write("\n".join(line_for(u).decode() for u in range(0, 40)) + "\nnot a line\n")
+    query = reach.start_reach(spark, text_messages(spark, src), base, "exact",
+                              trigger={"processingTime": "1 second"}, wait=False, echo=True)
+    try:
+        query.processAllAvailable()
+        with open(f"{src}/part1.txt", "w") as fh:
+            fh.write("\n".join(line_for(u).decode() for u in range(20, 60)) + "\n")
+        time.sleep(1.5)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    final = {r.audience: r for r in reach.final_exact(spark, base).collect()}
+    assert final["all"].users_overall == 60 and final["all"].records == 80
+    assert final["male"].users_overall == 30 and final["age_18_34"].users_overall == 12
+    assert final["male&age_18_34"].users_overall == 6
+    assert reach.read_quarantine(spark, base).count() == 1
+    assert "users_overall" in capsys.readouterr().out
