@@ -51,9 +51,10 @@ def versions(rows: DataFrame) -> DataFrame:
 def history(rows: DataFrame) -> DataFrame:
     """Validity intervals: each version is valid from its update until the user's next one.
 
-    The window holds one user's versions, bounded by the number of exports.
+    Rows are hash-partitioned by user once; choosing each version and the window
+    over a user's versions (bounded by the number of exports) reuse that layout.
     """
-    v = versions(rows)
+    v = versions(rows.repartition("user_id"))
     nxt = F.lead("updated_at").over(Window.partitionBy("user_id").orderBy("updated_at"))
     return v.select("user_id", F.col("updated_at").alias("valid_from"), nxt.alias("valid_to"),
                     "age_id", "user_seg", "export_file").withColumn("is_current", F.col("valid_to").isNull())

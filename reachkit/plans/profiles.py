@@ -259,13 +259,13 @@ def asof_segment_reach_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily distinct users per defined segment using the profile version in force at each view's arrival.
 
     An interval join on user id: each view meets only its own user's versions
-    (a handful per user), and views are first reduced to distinct
-    (user, arrival time). Adaptive execution splits a heavy user's partition.
+    (a handful per user), and repeated views are absorbed by the final distinct
+    count. Adaptive execution splits a heavy user's partition of the join.
     """
     defs = segment_defs_rows(read_table(spark, data_dir, "segment_defs"))
     preds = defined_audiences(defs)
     views = read_table(spark, data_dir, "site_views").select("user_id", "arrival_ts")
-    hits = views.where(F.col("user_id").isNotNull()).distinct()
+    hits = views.where(F.col("user_id").isNotNull())
     hist = prof.history(read_table(spark, data_dir, "user_profiles")).select(
         F.col("user_id").alias("h_user"), "valid_from", "valid_to", "age_id", "user_seg")
     cond = ((hits.user_id == hist.h_user) & (hits.arrival_ts >= hist.valid_from)
