@@ -60,16 +60,21 @@ def load_sketches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_stored_sketches(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          lg_k: int = hll.DEFAULT_LG_K) -> str:
+                          lg_k: int = hll.DEFAULT_LG_K, rebuild: bool = False) -> str:
+    """The daily sketch store under ``out_dir``: built from the views unless it already exists there.
+
+    Pass ``rebuild=True`` to rescan the views and replace every stored day.
+    """
     path = f"{out_dir or new_run_dir(spark, 'daily_sketches')}/daily_sketches"
-    store_sketches(daily_sketches(_views(spark, data_dir), lg_k), path)
+    if rebuild or out_dir is None or not path_exists(spark, path):
+        store_sketches(daily_sketches(_views(spark, data_dir), lg_k), path)
     return path
 
 
 def hll_sketch_build(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      lg_k: int = hll.DEFAULT_LG_K) -> DataFrame:
     """Build and store daily sketches per audience; return each stored sketch's estimate."""
-    stored = load_sketches(spark, build_stored_sketches(spark, data_dir, out_dir, lg_k))
+    stored = load_sketches(spark, build_stored_sketches(spark, data_dir, out_dir, lg_k, rebuild=True))
     return stored.select("day", "audience", "lg_k", hll.estimate("sketch").alias("users_est"))
 
 

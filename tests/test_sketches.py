@@ -199,3 +199,12 @@ def test_estimate_error_monitor(spark, any_dir):
     for r in got.to_dict("records"):
         assert r["exact_users"] == exact[(r["day"], r["audience"])]["users_overall"]
         assert close(r["estimated_users"], r["exact_users"])
+
+
+def test_date_range_reuses_the_stored_sketches(spark, sf001, scratch):
+    sketch_reach.hll_sketch_build(spark, sf001, out_dir=scratch)
+    before = sorted(spark.read.parquet(f"{scratch}/daily_sketches").inputFiles())
+    weekly = sketch_reach.hll_merge(spark, sf001, out_dir=scratch).toPandas()
+    ranged = sketch_reach.approx_reach_date_range(spark, sf001, out_dir=scratch).toPandas()
+    assert sorted(spark.read.parquet(f"{scratch}/daily_sketches").inputFiles()) == before
+    assert len(weekly) > 0 and sorted(ranged["audience"]) == ["age_18_34", "all", "male"]
