@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_LG_K = 12
+# Fan-in of the first level of a global sketch aggregation (see ``global_sketches``).
+TREE_FAN_IN = 1024
 
 
 def estimate(sketch: Column | str) -> Column:
@@ -39,6 +41,21 @@ def sketch_by(df: DataFrame, by: list[Column | str], audiences: Mapping[str, Col
     return wide.select(*keys, F.inline(long_rows)).withColumn("lg_k", F.lit(lg_k))
 
 
+def global_sketches(df: DataFrame, values: Mapping[str, Column], lg_k: int = DEFAULT_LG_K,
+                    lg_ks: Mapping[str, int] | None = None) -> DataFrame:
+    """One row holding one sketch per named value column, over the whole input.
+
+    A plain global aggregate would send every map task's partial sketch to a
+    single reducer. Here the partials are first merged in ``TREE_FAN_IN`` groups
+    keyed by the map partition (each task feeds exactly one group), and only the
+    group results meet in the final union. ``lg_ks`` sets a precision per name.
+    """
+    precision = dict(lg_ks or {})
+    first = df.groupBy(F.pmod(F.spark_partition_id(), F.lit(TREE_FAN_IN)).alias("_tree")).agg(
+        *[F.hll_sketch_agg(v, precision.get(n, lg_k)).alias(n) for n, v in values.items()])
+    return first.agg(*[F.hll_union_agg(n).alias(n) for n in values])
+
+
 def merge(sketches: DataFrame, by: list[str], sketch_col: str = "sketch") -> DataFrame:
     """Union sketches within each group (order-free; an empty sketch is the identity)."""
     return sketches.groupBy(*by).agg(F.hll_union_agg(sketch_col).alias(sketch_col))

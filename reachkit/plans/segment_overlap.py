@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachkit.functions.audiences import defined_audiences, segment_defs_rows
-from reachkit.operators.sketches import DEFAULT_LG_K, estimate, intersection_estimate, overlap
+from reachkit.operators.sketches import DEFAULT_LG_K, estimate, global_sketches, intersection_estimate, overlap
 from reachkit.sources.tables import read_table
 
 # Subsets grow as 2^n - 1; more segments than this are refused.
@@ -88,9 +88,8 @@ def _segment_sketches(spark: SparkSession, data_dir: str, names: list[str] | Non
     missing = [n for n in names if n not in preds]
     if missing:
         raise ValueError(f"unknown segments: {missing}")
-    row = _viewers(spark, data_dir).agg(
-        *[F.hll_sketch_agg(F.when(preds[n], F.col("user_id")), lg_k).alias(f"s{i}") for i, n in enumerate(names)])
-    return row, names
+    values = {f"s{i}": F.when(preds[n], F.col("user_id")) for i, n in enumerate(names)}
+    return global_sketches(_viewers(spark, data_dir), values, lg_k), names
 
 
 def segment_overlap_matrix_approx(spark: SparkSession, data_dir: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:

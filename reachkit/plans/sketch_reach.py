@@ -162,13 +162,18 @@ MIN_LG_K, MAX_LG_K = 4, 21
 
 
 def hll_precision_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch estimate and relative error against the exact distinct count for every precision, in one scan."""
-    views = read_table(spark, data_dir, "site_views").select("user_id")
+    """Sketch estimate and relative error against the exact distinct count for every precision.
+
+    One pass builds every precision's sketch; the exact count is a separate distinct count.
+    """
+    ids = read_table(spark, data_dir, "site_views").select("user_id").where(F.col("user_id").isNotNull())
     ks = list(range(MIN_LG_K, MAX_LG_K + 1))
-    row = views.agg(F.count_distinct("user_id").alias("exact"),
-                    *[F.hll_sketch_agg("user_id", k).alias(f"s{k}") for k in ks])
+    # The exact count is its own distinct count (spread over reducers by id); the sketches are a
+    # two-level global aggregate, so no task receives every map task's partial sketch.
+    exact = ids.distinct().count()
+    row = hll.global_sketches(ids, {f"s{k}": F.col("user_id") for k in ks}, lg_ks={f"s{k}": k for k in ks})
     rows = F.array(*[F.struct(F.lit(k).alias("lg_k"), hll.estimate(F.col(f"s{k}")).alias("estimate")) for k in ks])
-    out = row.select(F.col("exact").cast("bigint"), F.inline(rows))
+    out = row.select(F.lit(exact).cast("bigint").alias("exact"), F.inline(rows))
     return out.select("lg_k", "exact", "estimate",
                       F.when(F.col("exact") > 0, (F.col("estimate") - F.col("exact")) / F.col("exact")).alias(
                           "rel_error"))
