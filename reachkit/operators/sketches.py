@@ -35,7 +35,7 @@ def sketch_by(df: DataFrame, by: list[Column | str], audiences: Mapping[str, Col
     aggs = [F.hll_sketch_agg(F.when(pred, F.col(id_col).cast("bigint")), lg_k).alias(f"_sk{i}")
             for i, pred in enumerate(audiences.values())]
     wide = df.groupBy(*by).agg(*aggs)
-    keys = [c if isinstance(c, str) else c for c in wide.columns[: len(by)]]
+    keys = wide.columns[: len(by)]
     long_rows = F.array(*[F.struct(F.lit(n).alias(audience_col), F.col(f"_sk{i}").alias("sketch"))
                           for i, n in enumerate(names)])
     return wide.select(*keys, F.inline(long_rows)).withColumn("lg_k", F.lit(lg_k))
