@@ -24,6 +24,8 @@ AUDIENCES = ["all", "male", "age_18_34"]
 REPORT_SCHEMA = ("method string, segment string, records bigint, users_batch bigint, users_overall bigint, "
                  "batch_hour timestamp")
 REPORT_COLUMNS = ["batch_hour", "method", "segment", "records", "users_batch", "users_overall"]
+# Parallel writers for the report; each batch folder is written by exactly one of them.
+REPORT_WRITE_TASKS = 64
 
 
 def _records(views: DataFrame) -> DataFrame:
@@ -88,5 +90,7 @@ def batch_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     views = read_table(spark, data_dir, "site_views").select("arrival_ts", "user_id", "user_seg", "age_id")
     path = f"{out_dir or new_run_dir(spark, 'batch_report')}/report"
     report = reach_report(views, methods)
-    report.repartition("batch_hour").write.mode("overwrite").partitionBy("batch_hour").parquet(path)
+    # An explicit task count: adaptive execution would otherwise fold this small table into one
+    # or two tasks, each writing hundreds of batch folders one after another.
+    report.repartition(REPORT_WRITE_TASKS, "batch_hour").write.mode("overwrite").partitionBy("batch_hour").parquet(path)
     return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_COLUMNS)
