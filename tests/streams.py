@@ -1,4 +1,7 @@
-"""Helpers that land small message files for stream tests, one file per micro-batch."""
+"""Helpers that land small message files for stream tests, one file per micro-batch.
+
+The lines are made up for the tests: demographics follow the id, as in the example feeds.
+"""
 
 import datetime
 import os

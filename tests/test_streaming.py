@@ -15,7 +15,7 @@ from tests.streams import view_rows, write_batch
 
 T0 = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
 
-# Batch sequence: ids per batch, then the expected records, this-batch and overall triples, and overlap.
+# Made-up batch sequence: ids per batch, then the expected records, this-batch and overall triples, and overlap.
 SEQUENCE = [
     (list(range(0, 100)), 100, (100, 50, 20), (100, 50, 20), 10),
     (list(range(50, 150)), 100, (100, 50, 20), (150, 75, 30), 15),
