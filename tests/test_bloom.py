@@ -128,3 +128,18 @@ def test_md5_rule_matches_a_hand_computed_position(spark):
         bloom.position(2, F.lit(12345).cast("bigint"), 2048, MD5).alias("p")).first()[0]
     digest = hashlib.md5(b"2:12345").hexdigest()
     assert pos == int(digest[:15], 16) % 2048
+
+
+def test_generated_user_table_hits(spark):
+    # Made-up user table of 1,000,000 ids whose labels follow the id: male when id mod 2 = 0,
+    # aged 18-34 when id mod 5 = 1. With 5 hashes and 7,298,441 bits the xxhash64 rule gives
+    # these exact hit counts when every id is probed.
+    ids = spark.range(0, 1_000_000).select(F.col("id").alias("user_id"))
+    members = ids.select("user_id", F.explode(F.array(
+        F.when(F.col("user_id") % 2 == 0, F.lit("male")),
+        F.when(F.col("user_id") % 5 == 1, F.lit("age_18_34")))).alias("segment")).where("segment IS NOT NULL")
+    specs = spark.createDataFrame([("male", 5, 7_298_441, XXHASH64), ("age_18_34", 5, 7_298_441, XXHASH64)], SPEC_SCHEMA)
+    words = bloom.build(members, specs)
+    probes = ids.select("user_id", F.explode(F.array(F.lit("male"), F.lit("age_18_34"))).alias("segment"))
+    hits = {r.segment: r["count"] for r in bloom.probe(probes, words).where("reported").groupBy("segment").count().collect()}
+    assert hits == {"male": 501_044, "age_18_34": 200_027}
