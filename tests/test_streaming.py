@@ -11,7 +11,7 @@ from reachkit.sources.tables import VIEW_LINES
 from reachkit.streaming import jobs, reach
 from tests.conftest import duck_for
 from tests.frames import assert_same_rows
-from tests.streams import view_rows, write_batch
+from tests.streams import line_for, view_rows, write_batch
 
 T0 = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
 
@@ -234,7 +234,6 @@ def test_text_replay_with_one_second_batches(spark, scratch, capsys):
     import time
 
     from reachkit.sources.messages import text_messages
-    from tests.streams import line_for
 
     src, base = f"{scratch}/text", f"{scratch}/out"
     os.makedirs(src)
@@ -256,3 +255,29 @@ def test_text_replay_with_one_second_batches(spark, scratch, capsys):
     assert final["male&age_18_34"].users_overall == 6
     assert reach.read_quarantine(spark, base).count() == 1
     assert "users_overall" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("method", ["approx", "exact"])
+def test_example_feed_at_real_cardinality(spark, scratch, method):
+    # Made-up feed of 100,000 users, one event each, in four files (one per bus partition).
+    src, base = f"{scratch}/in", f"{scratch}/out"
+    for part in range(4):
+        ids = list(range(part, 100_000, 4))
+        rows = [("site_views", part, i, T0 + datetime.timedelta(milliseconds=i), None, line_for(u))
+                for i, u in enumerate(ids)]
+        write_batch(src, f"p{part}", rows)
+    stream = landed_messages(spark, src, streaming=True, max_files_per_trigger=2)
+    reach.start_reach(spark, stream, base, method)
+    final = {r.audience: r for r in (reach.final_approx if method == "approx" else reach.final_exact)(
+        spark, base).collect()}
+    want = {"all": 100_000, "male": 50_000, "age_18_34": 20_000, "male&age_18_34": 10_000}
+    assert final["all"].records == 100_000 and final["male"].records == 50_000
+    for aud, n in want.items():
+        got = final[aud].users_overall
+        if method == "exact":
+            assert got == n, (aud, got)
+        elif aud == "male&age_18_34":
+            assert abs(got - n) <= 0.05 * 60_000, (aud, got)
+        else:
+            assert abs(got - n) <= 0.05 * n, (aud, got)
+    assert reach.read_report(spark, base).select("batch_id").distinct().count() == 2
