@@ -143,3 +143,17 @@ def test_generated_user_table_hits(spark):
     probes = ids.select("user_id", F.explode(F.array(F.lit("male"), F.lit("age_18_34"))).alias("segment"))
     hits = {r.segment: r["count"] for r in bloom.probe(probes, words).where("reported").groupBy("segment").count().collect()}
     assert hits == {"male": 501_044, "age_18_34": 200_027}
+
+
+def test_distributed_probe_matches_sql_positions(spark, sf001):
+    from tests.conftest import duck_for
+
+    customers = spark.read.parquet(f"{sf001}/customer.parquet")
+    members = customers.where("c_mktsegment = 'BUILDING'").select(F.lit("b").alias("segment"),
+                                                                   F.col("c_custkey").alias("user_id"))
+    words = bloom.build(members, spark.createDataFrame([("b", 3, 2048, MD5)], SPEC_SCHEMA))
+    probes = customers.select(F.lit("b").alias("segment"), F.col("c_custkey").alias("user_id"))
+    got = {r.user_id: r.reported for r in bloom.probe(probes, words).collect()}
+    want = duck_for(sf001).execute(bloom_jobs.CUSTOMER_BLOOM_PROBE_SQL).df()
+    assert got == dict(zip(want["c_custkey"].astype(int), want["hit"].astype(bool)))
+    assert sum(got.values()) > (want["is_member"]).sum()
