@@ -129,16 +129,19 @@ def test_landing_upsert_survives_restart_and_replay(spark, sf001, landed, scratc
     assert quarantine.count() == quarantine.select("bus_partition", "bus_offset").distinct().count()
 
 
-def test_dedupe_and_counts_across_batches(spark, sf001, landed, scratch):
+def test_dedupe_survives_restart_and_replay(spark, sf001, landed, scratch):
     base = f"{scratch}/dedupe"
-    stream = stream_of(spark, landed, ("site_views", "site_ids"))
-    unique = stream.withWatermark("arrival_ts", "1 day").dropDuplicates(jobs.MESSAGE_KEYS + ["arrival_ts"])
     for _ in range(2):
-        q = (unique.writeStream.format("parquet").option("path", f"{base}/messages")
-             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-        q.awaitTermination()
-    got = spark.read.schema(VIEW_LINES).parquet(f"{base}/messages").toPandas()
+        jobs.start_dedupe(spark, stream_of(spark, landed, ("site_views", "site_ids")), base)
+    stored = spark.read.parquet(f"{base}/messages")
+    assert stored.select("batch_id").distinct().count() == 3
+    got = stored.select(*VIEW_LINES.fieldNames()).toPandas()
     assert_same_rows(got, duck_for(sf001).execute(jobs.STREAM_VIEW_DEDUPE_SQL).df())
+    # A replayed batch rewrites its own partition and adds no copy.
+    batch = spark.read.schema(VIEW_LINES).parquet(f"{sf001}/view_lines.parquet")
+    jobs._insert_new(spark, batch, f"{base}/messages", "topic string, bus_partition int, bus_offset bigint, "
+                     "arrival_ts timestamp, msg_key binary, value binary, batch_id bigint", jobs.MESSAGE_KEYS, 3)
+    assert spark.read.parquet(f"{base}/messages").where("batch_id = 3").count() == 0
 
 
 def test_event_time_hours_close_once(spark, sf001, landed, scratch):
