@@ -9,6 +9,19 @@ import os
 from reachkit.jobs import catalog
 
 
+def parse_param(text: str) -> tuple[str, object]:
+    """``name=value``: integers become int, comma lists become lists, anything else stays text."""
+    name, sep, value = text.partition("=")
+    if not sep or not name:
+        raise SystemExit(f"parameter {text!r} is not NAME=VALUE")
+    if "," in value:
+        return name, [v for v in value.split(",") if v]
+    try:
+        return name, int(value)
+    except ValueError:
+        return name, value
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(prog="reachkit", description=__doc__)
     sub = parser.add_subparsers(dest="command", required=True)
@@ -19,6 +32,8 @@ def main() -> None:
     run.add_argument("--output", help="write the result as Parquet to this path instead of printing it")
     run.add_argument("--show", type=int, default=20, help="rows to print when no output path is given")
     run.add_argument("--master", default=os.environ.get("REACHKIT_MASTER", "local[*]"))
+    run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                     help="a job parameter, e.g. --param asset_id=40027489 or --param segments=male,age_18_34")
     args = parser.parse_args()
 
     jobs = catalog()
@@ -31,8 +46,13 @@ def main() -> None:
         parser.error(f"unknown job {args.job!r}; see 'python -m reachkit list'")
     from reachkit.session import build_session
 
+    params = dict(parse_param(p) for p in args.param)
+    accepted = inspect.signature(jobs[args.job]).parameters
+    unknown = [name for name in params if name not in accepted]
+    if unknown:
+        parser.error(f"{args.job} takes no parameter {unknown}; it takes {list(accepted)[2:]}")
     spark = build_session(args.master, f"reachkit-{args.job}")
-    result = jobs[args.job](spark, args.data_dir)
+    result = jobs[args.job](spark, args.data_dir, **params)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
