@@ -4,7 +4,7 @@ Rows: ``batch_hour, method ('approx' | 'exact'), segment, records, users_batch,
 users_overall``. Segments are 'all', 'male', 'age_18_34' and the overlap
 'male&age_18_34', whose users_overall counts users in both running sets
 (records and users_batch are NULL for it). Every hour from the first to the last
-with rows gets rows. The table is written partitioned by batch.
+with rows gets rows. The table is written partitioned by batch: one folder per hourly batch.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ from reachkit.session import new_run_dir
 from reachkit.sources.tables import read_table
 
 AUDIENCES = ["all", "male", "age_18_34"]
-REPORT_SCHEMA = ("method string, segment string, records bigint, users_batch bigint, users_overall bigint, "
-                 "batch_hour timestamp")
+# Stored layout: folders ``batch=<hours since the epoch>`` (an integer, so folder names do not depend
+# on any session time zone), with ``batch_hour`` kept as an instant inside the files.
+REPORT_SCHEMA = ("batch_hour timestamp, method string, segment string, records bigint, users_batch bigint, "
+                 "users_overall bigint, batch bigint")
 REPORT_COLUMNS = ["batch_hour", "method", "segment", "records", "users_batch", "users_overall"]
 # Parallel writers for the report; each batch folder is written by exactly one of them.
 REPORT_WRITE_TASKS = 64
@@ -92,5 +94,6 @@ def batch_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     report = reach_report(views, methods)
     # An explicit task count: adaptive execution would otherwise fold this small table into one
     # or two tasks, each writing hundreds of batch folders one after another.
-    report.repartition(REPORT_WRITE_TASKS, "batch_hour").write.mode("overwrite").partitionBy("batch_hour").parquet(path)
+    keyed = report.withColumn("batch", F.floor(F.unix_seconds("batch_hour") / F.lit(3600)).cast("bigint"))
+    keyed.repartition(REPORT_WRITE_TASKS, "batch").write.mode("overwrite").partitionBy("batch").parquet(path)
     return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_COLUMNS)

@@ -54,4 +54,6 @@ def test_report_exact_rows_and_estimates(spark, sf001, scratch):
                 bound = 2 if e[col] < 100 else 0.05 * e[col]
                 assert abs(r[col] - e[col]) <= bound, (hour, seg, col)
     stored = spark.read.parquet(f"{scratch}/report")
-    assert "batch_hour" in stored.columns and stored.inputFiles()
+    assert stored.select("batch").distinct().count() == got["batch_hour"].nunique()
+    # The folder key is the hour counted from the epoch, whatever the session time zone.
+    assert stored.where("batch * 3600 != unix_seconds(batch_hour)").count() == 0
