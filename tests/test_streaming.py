@@ -284,3 +284,18 @@ def test_example_feed_at_real_cardinality(spark, scratch, method):
         else:
             assert abs(got - n) <= 0.05 * n, (aud, got)
     assert reach.read_report(spark, base).select("batch_id").distinct().count() == 2
+
+
+def test_exact_job_runs_continuously_and_stops(spark, scratch):
+    src, base = f"{scratch}/in", f"{scratch}/out"
+    write_batch(src, "b0", view_rows(list(range(0, 30)), 0, T0) + [("site_views", 0, 99, T0, None, b"bad")])
+    stream = landed_messages(spark, src, streaming=True)
+    job = reach.start_exact_reach(spark, stream, base, trigger={"processingTime": "1 second"}, wait=False)
+    try:
+        job.processAllAvailable()
+        assert job.isActive
+    finally:
+        job.stop()
+    assert not job.isActive
+    assert {r.audience: r.users_overall for r in reach.final_exact(spark, base).collect()}["all"] == 30
+    assert reach.read_quarantine(spark, base).count() == 1
