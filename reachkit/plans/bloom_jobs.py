@@ -170,7 +170,12 @@ def bloom_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_bloom_filters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The batch filter job: build male and 18-34 filters (5 hashes, 7,298,441 bits) from the user table,
-    save them, reload them, and probe every profiled id against the reloaded filters."""
+    save them, reload them, and probe every profiled id against the reloaded filters.
+
+    Each profiled user becomes one row with its two membership flags (one grouping
+    of the user table); the reloaded filters, bounded by their width, are probed
+    with broadcast lookups on those rows, and one aggregate gives every count.
+    """
     profiles = read_table(spark, data_dir, "user_profiles")
     preds = {MALE: F.col("user_seg") == F.lit("M"), AGE_18_34: F.col("age_id") == F.lit("18-34")}
     members = memberships(profiles, preds, name="segment")
@@ -179,13 +184,21 @@ def segment_bloom_filters(spark: SparkSession, data_dir: str, out_dir: str | Non
     path = f"{out_dir or new_run_dir(spark, 'segment_bloom_filters')}/bloom_filters"
     bloom.save(bloom.build(members, specs), path)
     reloaded = bloom.load(spark, path, [MALE, AGE_18_34])
-    ids = profiles.where(F.col("user_id").isNotNull()).select("user_id").distinct().select(
-        "user_id", F.explode(F.array(F.lit(MALE), F.lit(AGE_18_34))).alias("segment"))
-    counts = _error_counts(bloom.probe(ids, reloaded), members)
+    users = profiles.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        *[F.bool_or(F.coalesce(p, F.lit(False))).alias(f"m_{n}") for n, p in preds.items()])
+    tagged = bloom.tag(users, "user_id", reloaded, bloom.read_specs(reloaded), {n: f"h_{n}" for n in preds})
+    counts = tagged.agg(
+        F.count(F.lit(1)).alias("probed"),
+        *[F.count_if(F.col(f"m_{n}")).alias(f"members_{n}") for n in preds],
+        *[F.count_if(F.col(f"h_{n}")).alias(f"hits_{n}") for n in preds],
+        *[F.count_if(F.col(f"m_{n}") & ~F.col(f"h_{n}")).alias(f"fn_{n}") for n in preds])
+    rows = F.array(*[F.struct(F.lit(n).alias("segment"), F.col(f"members_{n}").alias("members"),
+                              F.col("probed").alias("probed"), F.col(f"hits_{n}").alias("hits"),
+                              F.col(f"fn_{n}").alias("false_negatives")) for n in preds])
     total = profiles.count()
-    return counts.select(
-        "segment", F.lit(total).cast("bigint").alias("total_rows"), F.col("members_seen").alias("members"), "probed", "hits",
-        "false_negatives", (F.col("hits") - F.col("members_seen")).alias("false_positives"))
+    return counts.select(F.inline(rows)).select(
+        "segment", F.lit(total).cast("bigint").alias("total_rows"), "members", "probed", "hits",
+        "false_negatives", (F.col("hits") - F.col("members")).alias("false_positives"))
 
 
 # The grid of filter sizes the sweep measures.
