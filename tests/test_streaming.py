@@ -299,3 +299,19 @@ def test_exact_job_runs_continuously_and_stops(spark, scratch):
     assert not job.isActive
     assert {r.audience: r.users_overall for r in reach.final_exact(spark, base).collect()}["all"] == 30
     assert reach.read_quarantine(spark, base).count() == 1
+
+
+def test_stream_source_equals_batch_source(spark, sf001, landed, scratch):
+    from reachkit.sources import messages as msgs
+
+    stream = msgs.with_value_text(msgs.select_topics(
+        msgs.landed_messages(spark, landed, streaming=True, max_files_per_trigger=1), "site_views,site_ids"))
+    out = f"{scratch}/source"
+    q = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{scratch}/ck")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(out)
+    want = msgs.with_value_text(msgs.select_topics(msgs.landed_messages(spark, f"{sf001}/view_lines.parquet"),
+                                                   "site_views,site_ids"))
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    assert want.select(*got.columns).exceptAll(got).count() == 0
