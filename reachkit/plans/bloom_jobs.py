@@ -73,7 +73,7 @@ def bloom_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         segments = [d["segment_name"] for d in segment_defs_rows(read_table(spark, data_dir, "segment_defs"))]
     words = bloom.load(spark, path, segments)
     members = segment_members(spark, data_dir)
-    probed = bloom.probe(members, words).groupBy("segment").agg(
+    probed = bloom.probe(members, words, ids_are_distinct=True).groupBy("segment").agg(
         F.count(F.lit(1)).alias("members"), F.count_if("reported").alias("members_reported"))
     out = bloom.set_bits(words).join(probed, "segment", "left")
     return out.select(F.col("segment").alias("segment_name"), "hashes", "width", "set_bits",
@@ -157,7 +157,7 @@ def bloom_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     viewers = read_table(spark, data_dir, "site_views").where(F.col("user_id").isNotNull()).select("user_id").distinct()
     # Every viewer is probed once per filter: a fixed fan-out by the catalog size.
     ids = viewers.select("user_id", F.explode(F.array(*[F.lit(n) for n in names])).alias("segment"))
-    probed = bloom.probe(ids, filters)
+    probed = bloom.probe(ids, filters, ids_are_distinct=True)
     counts = _error_counts(probed, segment_members(spark, data_dir))
     segs = spark.createDataFrame([(n,) for n in names], "segment string")
     out = segs.join(counts, "segment", "left").na.fill(0, ["probed", "members_seen", "hits", "false_negatives",
@@ -216,7 +216,7 @@ def bloom_fpr_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     filters = bloom.build(members.select("user_id", F.explode(names).alias("segment")), specs)
     viewers = read_table(spark, data_dir, "site_views").where(F.col("user_id").isNotNull()).select("user_id").distinct()
     outsiders = viewers.join(members, "user_id", "left_anti")
-    probed = bloom.probe(outsiders.select("user_id", F.explode(names).alias("segment")), filters)
+    probed = bloom.probe(outsiders.select("user_id", F.explode(names).alias("segment")), filters, ids_are_distinct=True)
     fp = probed.groupBy("segment").agg(F.count(F.lit(1)).alias("non_members"), F.count_if("reported").alias("fp"))
     n_members = members.count()
     out = specs.join(fp, "segment", "left").withColumn("members", F.lit(n_members).cast("bigint"))
