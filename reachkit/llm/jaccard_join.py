@@ -16,11 +16,12 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reachkit.llm.components import components
+from reachkit.llm.few_ids import matching, without
 from reachkit.llm.storage import stored
 from reachkit.llm.texts import WHITE_SPACE, separators, slices, split_words
 
@@ -107,12 +108,14 @@ def _can_link(x: str, y: str, similar: int) -> Column:
     return F.expr(f"{100 + similar} * least({x}.size - {x}.at, {y}.size - {y}.at) >= {similar} * ({x}.size + {y}.size)")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
-    """The pairs of documents (``a``, ``b``) whose whole sets are similar enough."""
+def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, similar: int) -> DataFrame:
+    """The pairs of documents (``a``, ``b``) whose whole sets are similar enough; stored."""
+    wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("node").join(members, "node").select("node", "set_key"), "wanted")
+    sets = stored(_whole_sets(matching(docs, wanted.select("node"), "doc_id"), wanted), "sets")
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
     common = F.size(F.array_intersect("x", "y"))
-    return both.where((100 + similar) * common >= similar * (F.size("x") + F.size("y"))).select("a", "b")
+    return stored(both.where((100 + similar) * common >= similar * (F.size("x") + F.size("y"))).select("a", "b"), "linked")
 
 
 def near_duplicates(docs: DataFrame, similar: int = SIMILAR, doc: str = "doc_id", text: str = "text") -> DataFrame:
@@ -126,47 +129,43 @@ def near_duplicates(docs: DataFrame, similar: int = SIMILAR, doc: str = "doc_id"
     docs = docs.select(F.col(doc).alias("doc_id"), F.col(text).alias("text"))
     signed = stored(signatures(docs, similar), "signatures")
     some = signed.where("n_shingles > 0")
-    # Equal sets collapse into the smallest id that has them; groups hold the sets with one prefix and size.
-    members = stored(some.groupBy("group_key", "set_key").agg(F.min("doc_id").alias("node")), "members")
-    groups = some.groupBy("group_key").agg(F.any_value("n_shingles").alias("size"), F.any_value("prefix").alias("prefix"))
-    places = groups.select("group_key", "size", F.posexplode("prefix").alias("at", "shingle"))
-    slack = F.struct(F.col("at"), F.col("group_key"), F.col("size"))
-    centres = places.groupBy("shingle").agg(F.count("*").alias("n"), F.min(slack).alias("centre")).where("n > 1").drop("n")
-    lists = stored(places.join(centres, "shingle"), "lists")
+    # Equal sets collapse into the smallest id that has them; groups hold the sets with one prefix and size, and
+    # are named by their smallest id, whose row brings the prefix.
+    members = some.groupBy("group_key", "set_key").agg(F.min("doc_id").alias("node"))
+    leaders = members.groupBy("group_key").agg(F.min("node").alias("group"), F.count("*").alias("n_sets"))
+    members = stored(members.join(leaders, "group_key").select("group", "n_sets", "node", "set_key"), "members")
+    others = some.join(leaders, "group_key").where("doc_id != group").select("doc_id")
+    groups = without(some.select("doc_id", "n_shingles", "prefix"), stored(others, "others"), "doc_id")
+    places = groups.select(F.col("doc_id").alias("group"), F.col("n_shingles").cast("int").alias("size"), F.posexplode("prefix").alias("at", "shingle"))
+    # Lists of the groups with a common shingle; the centre has the fewest shingles before it.
+    order = Window.partitionBy("shingle").orderBy("at", "group")
+    lists = (places.withColumn("centre", F.first(F.struct("at", "group", "size")).over(order))
+             .withColumn("next", F.lead("group").over(order)).where("next is not null or centre.group != group").drop("next"))
+    lists = stored(lists, "lists")
 
     # First links: every group of a list to the list's centre, and the sets within a group to one of them.
-    leaders = members.groupBy("group_key").agg(F.min("node").alias("b"), F.count("*").alias("n"))
-    star = (lists.alias("x").where(F.col("group_key") != F.col("centre.group_key"))
-            .where(_can_link("x", "centre", similar)).select("group_key", F.col("centre.group_key").alias("to")).distinct())
-    star = star.union(leaders.where("n > 1").select("group_key", "group_key"))
-    pairs = (star.join(members.select("group_key", F.col("node").alias("a")), "group_key")
-             .join(leaders.select(F.col("group_key").alias("to"), "b"), "to").where("a != b").select("a", "b"))
-    pairs = stored(pairs.distinct(), "star")
-    # Whole sets are needed of documents whose groups can link with another one at all.
-    near = lists.alias("x").groupBy("group_key").agg(F.count("*")).select("group_key")
-    near = near.union(leaders.where("n > 1").select("group_key")).distinct()
-    wanted = members.join(near, "group_key").select("node", "set_key")
-    sets = stored(_whole_sets(docs, wanted), "sets")
-    links = stored(_linked(pairs, sets, similar), "first")
+    star = (lists.alias("x").where(F.col("group") != F.col("centre.group")).where(_can_link("x", "centre", similar))
+            .select("group", F.col("centre.group").alias("b")).distinct())
+    pairs = star.join(members, "group").select(F.col("node").alias("a"), "b").union(
+        members.where("n_sets > 1 and node != group").select("node", "group"))
+    links = _linked(stored(pairs, "star"), docs, members, similar)
     joined = components(links)
 
     # All other pairs that the sizes and positions allow, unless both are in one component by now.
-    labels = (members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    labels = stored(labels.select("group_key", "node", "component"), "labels")
-    spans = labels.groupBy("group_key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rows = lists.join(spans, "group_key")
-    centre = spans.select(F.col("group_key").alias("c"), F.col("low").alias("main"))
-    rows = rows.join(centre, rows["centre.group_key"] == centre["c"]).select("shingle", "group_key", "size", "at", "low", "high", "main")
+    labels = members.join(joined, "node", "left").select("group", "node", F.coalesce("component", "node").alias("component"))
+    labels = stored(labels, "labels")
+    spans = labels.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    main = spans.select(F.col("group").alias("c"), F.col("low").alias("main"))
+    rows = lists.join(spans, "group")
+    rows = rows.join(main, rows["centre.group"] == main["c"]).select("shingle", "group", "size", "at", "low", "high", "main")
     apart = rows.where("low != high or low != main")
-    others = (apart.alias("x").join(rows.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
-                                    & (F.col("x.group_key") != F.col("y.group_key"))
-                                    & F.expr("x.low != y.low or x.low != x.high or y.low != y.high")
-                                    & _can_link("x", "y", similar))
-              .select(F.col("x.group_key").alias("g"), F.col("y.group_key").alias("h")).distinct())
-    others = others.union(spans.where("low != high").select("group_key", "group_key"))
-    rest = (others.join(labels.toDF("g", "a", "p"), "g").join(labels.toDF("h", "b", "q"), "h").where("p != q")
+    near = (apart.alias("x").join(rows.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group"))
+                                  & F.expr("x.low != y.low or x.low != x.high or y.low != y.high") & _can_link("x", "y", similar))
+            .select(F.col("x.group").alias("g"), F.col("y.group").alias("h")).distinct())
+    near = near.union(spans.where("low != high").select("group", "group"))
+    rest = (near.join(labels.toDF("g", "a", "p"), "g").join(labels.toDF("h", "b", "q"), "h").where("p != q")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = links.union(_linked(rest, sets, similar))
+    links = links.union(_linked(stored(rest, "rest"), docs, members, similar))
 
     # Copies hang on the document that stands for their set.
     first = some.select("doc_id", "set_key").join(members.select("set_key", "node"), "set_key")
@@ -193,8 +192,8 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def one_of_each(docs: DataFrame, similar: int = SIMILAR, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that are the smallest id of their group of near duplicates, with all their columns."""
-    first = near_duplicates(docs, similar, doc, text).where("doc_id = component_id").select("component_id").distinct()
-    return docs.join(first, docs[doc] == first["component_id"], "left_semi")
+    others = near_duplicates(docs, similar, doc, text).where("doc_id != component_id").select("doc_id")
+    return without(docs, stored(others, "removed"), doc)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
