@@ -23,7 +23,6 @@ ID_ONLY_FIELDS = 2
 
 # \A and \z anchor at the true ends; '$' would also match before a final line break.
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
-_TRAILING_SEPARATORS = r";+\z"
 
 
 def value_text(value: Column) -> Column:
@@ -39,7 +38,7 @@ def strict_bigint(token: Column) -> Column:
 
 def fields(text: Column) -> Column:
     """Split a line on ';' after dropping all trailing ';' (inner empty fields are kept)."""
-    return F.split(F.regexp_replace(text, _TRAILING_SEPARATORS, ""), ";", -1)
+    return F.split(F.rtrim(text, F.lit(";")), ";", -1)
 
 
 def rejection_reason(value: Column, min_fields: int) -> Column:

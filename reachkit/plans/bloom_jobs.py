@@ -14,6 +14,7 @@ from reachkit.functions.audiences import AGE_18_34, MALE, defined_audiences, mat
 from reachkit.functions.bloomhash import MD5, XXHASH64, theory_fpr
 from reachkit.operators import bloom
 from reachkit.operators.profiles import memberships
+from reachkit.streaming.state import path_exists
 from reachkit.session import new_run_dir
 from reachkit.sources.tables import read_table
 
@@ -67,8 +68,13 @@ def bloom_save(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def bloom_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                segments: list[str] | None = None) -> DataFrame:
-    """Reload stored filters by name and confirm each still reports every member."""
-    path = _saved_filters(spark, data_dir, out_dir, "bloom_load")
+    """Reload the filters stored under ``out_dir`` by name and confirm each still reports every member.
+
+    Stored filters are left as they are. Only where there are none are they built and stored first.
+    """
+    path = f"{out_dir}/bloom_filters"
+    if out_dir is None or not path_exists(spark, path):
+        path = _saved_filters(spark, data_dir, out_dir, "bloom_load")
     if segments is None:
         segments = [d["segment_name"] for d in segment_defs_rows(read_table(spark, data_dir, "segment_defs"))]
     words = bloom.load(spark, path, segments)

@@ -10,7 +10,7 @@ from reachkit.functions.timecols import utc_date
 from reachkit.operators import profiles as prof
 from reachkit.session import new_run_dir
 from reachkit.sources.tables import read_table
-from reachkit.streaming.state import path_exists
+from reachkit.streaming.state import completed_keys, write_partition
 
 SEGMENT_CSV_SCAN_SQL = "SELECT user_id, age_id, user_seg, updated_at, export_file FROM user_profiles"
 
@@ -56,47 +56,55 @@ class ProfileStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.current_path = f"{path}/current"
-        self.merged_path = f"{path}/merged_exports"
-        self.history_path = f"{path}/history"
+        self.path = path
+
+    def _version(self, name: str) -> int:
+        """The latest published version of a table; 0 before the first."""
+        return max(completed_keys(self.spark, f"{self.path}/{name}/published", "version"), default=0)
+
+    def _folder(self, name: str, version: int) -> str:
+        return f"{self.path}/{name}/versions/{version}"
+
+    def _publish(self, name: str, version: int) -> None:
+        """Makes a fully written version the current one. Until then readers and reruns use the one before."""
+        write_partition(self.spark.createDataFrame([(version,)], "number int"), f"{self.path}/{name}/published", "version", version)
 
     def current(self) -> DataFrame:
-        if path_exists(self.spark, self.current_path):
-            return self.spark.read.parquet(self.current_path).select(*prof.PROFILE_COLUMNS)
+        if version := self._version("current"):
+            return self.spark.read.parquet(f"{self._folder('current', version)}/profiles").select(*prof.PROFILE_COLUMNS)
         return self.spark.createDataFrame([], "user_id bigint, age_id string, user_seg string, "
                                               "updated_at timestamp, export_file string")
 
+    def _merged_exports(self) -> DataFrame:
+        if version := self._version("current"):
+            return self.spark.read.parquet(f"{self._folder('current', version)}/exports")
+        return self.spark.createDataFrame([], "export_file string")
+
     def pending(self, rows: DataFrame) -> DataFrame:
         """Rows of exports that have not been merged yet."""
-        if not path_exists(self.spark, self.merged_path):
-            return rows
-        done = self.spark.read.parquet(self.merged_path)
-        return rows.join(done, "export_file", "left_anti")
+        return rows.join(self._merged_exports(), "export_file", "left_anti")
 
     def merge(self, rows: DataFrame) -> None:
-        """Merge every not-yet-merged export: insert new users, replace older rows, log the exports."""
+        """Merge every not-yet-merged export: insert new users, replace older rows, log the exports.
+
+        Profiles and log go to a new version, which is published last: a run that fails loses nothing.
+        """
         new_rows = self.pending(rows).select(*prof.PROFILE_COLUMNS)
-        merged = prof.merge_current(self.current(), new_rows)
-        # Write the new version next to the old one, then swap by writing the export log last.
-        tmp = f"{self.current_path}_next"
-        merged.write.mode("overwrite").parquet(tmp)
-        self.spark.read.parquet(tmp).write.mode("overwrite").parquet(self.current_path)
-        exports = new_rows.select("export_file").distinct()
-        exports.write.mode("append").parquet(self.merged_path)
+        version = self._version("current") + 1
+        folder = self._folder("current", version)
+        prof.merge_current(self.current(), new_rows).write.mode("overwrite").parquet(f"{folder}/profiles")
+        self._merged_exports().union(new_rows.select("export_file")).distinct().write.mode("overwrite").parquet(f"{folder}/exports")
+        self._publish("current", version)
 
     def history(self) -> DataFrame:
-        return self.spark.read.parquet(self.history_path).select(*prof.HISTORY_COLUMNS)
+        return self.spark.read.parquet(self._folder("history", self._version("history"))).select(*prof.HISTORY_COLUMNS)
 
     def merge_history(self, rows: DataFrame) -> None:
         """Fold export rows into the stored validity history (recomputing only touched users)."""
-        if path_exists(self.spark, self.history_path):
-            stored = self.history()
-            nxt = prof.merge_history(stored, rows)
-            tmp = f"{self.history_path}_next"
-            nxt.write.mode("overwrite").parquet(tmp)
-            self.spark.read.parquet(tmp).write.mode("overwrite").parquet(self.history_path)
-        else:
-            prof.history(rows).write.mode("overwrite").parquet(self.history_path)
+        version = self._version("history")
+        merged = prof.merge_history(self.history(), rows) if version else prof.history(rows)
+        merged.write.mode("overwrite").parquet(self._folder("history", version + 1))
+        self._publish("history", version + 1)
 
 
 def user_profile_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -83,7 +83,9 @@ def reach_report(views: DataFrame, methods: tuple[str, ...] = ("approx", "exact"
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return rows.join(_records(views), ["batch_hour", "segment"], "left").select(*REPORT_COLUMNS)
+    joined = rows.join(_records(views), ["batch_hour", "segment"], "left")
+    counted = F.when(F.col("segment") != OVERLAP, F.coalesce("records", F.lit(0)))
+    return joined.withColumn("records", counted.cast("bigint")).select(*REPORT_COLUMNS)
 
 
 def batch_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -14,12 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachkit.functions.audiences import defined_audiences, segment_defs_rows
-from reachkit.operators.sketches import DEFAULT_LG_K, estimate, global_sketches, intersection_estimate, overlap
+from reachkit.operators.sketches import DEFAULT_LG_K, estimate, global_sketches, overlap
 from reachkit.sources.tables import read_table
 
-# Subsets grow as 2^n - 1; more segments than this are refused.
-MAX_COMBO_SEGMENTS = 10
-
 _MEMBERS_CTE = """
 m AS (
   SELECT DISTINCT s.segment_name, v.user_id
@@ -112,18 +109,29 @@ def multi_segment_overlap_approx(spark: SparkSession, data_dir: str,
                                  lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated users shared by every non-empty combination of the given segments.
 
-    Each intersection is the signed sum of union estimates (inclusion-exclusion),
-    clamped to [0, smallest single estimate]. Combos are named in parameter order.
+    Each intersection is the signed sum of union estimates (inclusion-exclusion), clamped to [0, smallest single
+    estimate]. Every union is estimated once, in a row of its own. Combos are named in parameter order. The
+    result has 2^n - 1 rows for n segments.
     """
     segments = list(segments)
-    if not segments or len(segments) > MAX_COMBO_SEGMENTS or len(set(segments)) != len(segments):
-        raise ValueError(f"give 1 to {MAX_COMBO_SEGMENTS} distinct segment names")
+    if not segments or len(set(segments)) != len(segments):
+        raise ValueError("give distinct segment names, one at least")
     row, names = _segment_sketches(spark, data_dir, segments, lg_k)
-    combos = []
-    for size in range(1, len(names) + 1):
-        for subset in combinations(range(len(names)), size):
-            combos.append(F.struct(
-                F.lit("&".join(names[i] for i in subset)).alias("combo"),
-                F.lit(size).alias("size"),
-                intersection_estimate([F.col(f"s{i}") for i in subset]).alias("users_est")))
-    return row.select(F.inline(F.array(*combos)))
+    singles = row.select(F.inline(F.array(*[F.struct(F.lit(1 << i).alias("bit"), F.col(f"s{i}").alias("sketch"))
+                                            for i in range(len(names))])))
+    combos = spark.range(1, 1 << len(names)).withColumnRenamed("id", "combo_bits")
+    bits = F.array(*[F.lit(1 << i) for i in range(len(names))])
+    members = combos.select("combo_bits", F.explode(F.filter(bits, lambda b: F.col("combo_bits").bitwiseAND(b) != 0)).alias("bit"))
+    unions = members.join(singles, "bit").groupBy("combo_bits").agg(
+        estimate(F.hll_union_agg("sketch")).alias("users"), F.min(estimate("sketch")).alias("smallest"))
+    # The non-empty subsets of a combo, built up bit by bit.
+    subsets = F.aggregate(F.filter(bits, lambda b: F.col("combo_bits").bitwiseAND(b) != 0), F.array(F.lit(0)),
+                          lambda done, b: F.concat(done, F.transform(done, lambda x: x + b)))
+    parts = combos.select(F.col("combo_bits").alias("combo_of"), F.explode(subsets).alias("combo_bits")).where("combo_bits > 0")
+    sign = F.when(F.bit_count("combo_bits") % 2 == 1, 1).otherwise(-1)
+    sums = parts.join(unions, "combo_bits").groupBy("combo_of").agg(F.sum(F.col("users") * sign).alias("common"))
+    found = sums.join(unions, sums["combo_of"] == unions["combo_bits"])
+    named = F.filter(F.array(*[F.struct(F.lit(1 << i).alias("bit"), F.lit(n).alias("name")) for i, n in enumerate(names)]),
+                     lambda s: F.col("combo_bits").bitwiseAND(s["bit"]) != 0)
+    return found.select(F.array_join(F.transform(named, lambda s: s["name"]), "&").alias("combo"), F.size(named).alias("size"),
+                        F.least(F.greatest("common", F.lit(0)), "smallest").cast("bigint").alias("users_est"))

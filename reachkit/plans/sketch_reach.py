@@ -17,7 +17,7 @@ from reachkit.operators import exact
 from reachkit.operators import sketches as hll
 from reachkit.operators.calendar import day_calendar, with_names
 from reachkit.session import new_run_dir
-from reachkit.streaming.state import completed_keys, path_exists, write_partition
+from reachkit.streaming.state import completed_keys, write_partition
 from reachkit.sources.tables import read_table
 
 AUDIENCES = ["all", "male", "age_18_34"]
@@ -61,13 +61,17 @@ def load_sketches(spark: SparkSession, path: str) -> DataFrame:
 
 def build_stored_sketches(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           lg_k: int = hll.DEFAULT_LG_K, rebuild: bool = False) -> str:
-    """The daily sketch store under ``out_dir``: built from the views unless it already exists there.
+    """The daily sketch store under ``out_dir``, one for each precision; days it lacks are added from the views.
 
-    Pass ``rebuild=True`` to rescan the views and replace every stored day.
+    Pass ``rebuild=True`` to rescan the views and replace every stored day, for example after late arrivals.
     """
-    path = f"{out_dir or new_run_dir(spark, 'daily_sketches')}/daily_sketches"
-    if rebuild or out_dir is None or not path_exists(spark, path):
-        store_sketches(daily_sketches(_views(spark, data_dir), lg_k), path)
+    name = "daily_sketches" if lg_k == hll.DEFAULT_LG_K else f"daily_sketches_{lg_k}"
+    path = f"{out_dir or new_run_dir(spark, 'daily_sketches')}/{name}"
+    views = _views(spark, data_dir)
+    days = [] if rebuild or out_dir is None else completed_keys(spark, path, "day")
+    if days:
+        views = views.where(~utc_date("arrival_ts").isin(days))
+    store_sketches(daily_sketches(views, lg_k), path)
     return path
 
 
@@ -183,16 +187,14 @@ def reach_state_backfill(spark: SparkSession, data_dir: str, out_dir: str | None
                          max_days: int | None = None, lg_k: int = hll.DEFAULT_LG_K) -> DataFrame:
     """Rebuild the running sketch state day by day from landed views, resumable.
 
-    One scan stores the daily sketches; then each day's state is the previous
+    One scan stores the sketches of days not stored yet; then each day's state is the previous
     day's state merged with that day's sketch, written before the next day
     starts. A rerun with the same ``out_dir`` resumes after the last completed
     day; ``max_days`` limits how many days one run completes.
     """
     base = out_dir or new_run_dir(spark, "reach_state_backfill")
-    daily_path = f"{base}/daily_sketches"
+    daily_path = build_stored_sketches(spark, data_dir, base, lg_k)
     state_path = f"{base}/state"
-    if not path_exists(spark, daily_path):
-        store_sketches(daily_sketches(_views(spark, data_dir), lg_k), daily_path)
     daily = load_sketches(spark, daily_path)
     # The list of days is the calendar of the span: one small row per day.
     days = [r[0] for r in day_calendar(daily).orderBy("day").collect()]

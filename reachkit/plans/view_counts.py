@@ -132,10 +132,14 @@ def _day_flags(views: DataFrame) -> DataFrame:
     return exact.user_batch_flags(views, utc_date("arrival_ts"), standard_audiences(), batch_name="day")
 
 
+#: Files per audience in a stored first-seen table, written in parallel.
+FIRST_SEEN_FILES = 64
+
+
 def _store_first_seen(spark: SparkSession, first: DataFrame, job: str) -> DataFrame:
     """Write the first-seen table (partitioned by audience) and continue from the stored copy."""
     path = f"{new_run_dir(spark, job)}/first_seen"
-    first.repartition("audience").write.mode("overwrite").partitionBy("audience").parquet(path)
+    first.repartition("audience", F.pmod(F.xxhash64("user_id"), F.lit(FIRST_SEEN_FILES))).write.mode("overwrite").partitionBy("audience").parquet(path)
     return spark.read.parquet(path)
 
 
