@@ -108,8 +108,18 @@ def _can_link(x: str, y: str, similar: int) -> Column:
     return F.expr(f"{100 + similar} * least({x}.size - {x}.at, {y}.size - {y}.at) >= {similar} * ({x}.size + {y}.size)")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, similar: int) -> DataFrame:
+def _possible(pairs: DataFrame, signed: DataFrame, similar: int) -> DataFrame:
+    """The pairs whose prefixes have enough in common; what follows the prefixes counts as if all of it matched."""
+    ids = stored(pairs.select("a").union(pairs.select("b")).distinct(), "ids")
+    few = matching(signed.select("doc_id", "n_shingles", "prefix"), ids, "doc_id")
+    both = pairs.join(few.toDF("a", "n", "p"), "a").join(few.toDF("b", "m", "q"), "b")
+    most = F.size(F.array_intersect("p", "q")) + F.greatest(F.col("n") - F.size("p"), F.col("m") - F.size("q"))
+    return both.where((100 + similar) * most >= similar * (F.col("n") + F.col("m"))).select("a", "b")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, signed: DataFrame, members: DataFrame, similar: int) -> DataFrame:
     """The pairs of documents (``a``, ``b``) whose whole sets are similar enough; stored."""
+    pairs = stored(_possible(pairs, signed, similar).distinct(), "possible")
     wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("node").join(members, "node").select("node", "set_key"), "wanted")
     sets = stored(_whole_sets(matching(docs, wanted.select("node"), "doc_id"), wanted), "sets")
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
@@ -148,7 +158,7 @@ def near_duplicates(docs: DataFrame, similar: int = SIMILAR, doc: str = "doc_id"
             .select("group", F.col("centre.group").alias("b")).distinct())
     pairs = star.join(members, "group").select(F.col("node").alias("a"), "b").union(
         members.where("n_sets > 1 and node != group").select("node", "group"))
-    links = _linked(stored(pairs, "star"), docs, members, similar)
+    links = _linked(stored(pairs, "star"), docs, signed, members, similar)
     joined = components(links)
 
     # All other pairs that the sizes and positions allow, unless both are in one component by now.
@@ -165,7 +175,7 @@ def near_duplicates(docs: DataFrame, similar: int = SIMILAR, doc: str = "doc_id"
     near = near.union(spans.where("low != high").select("group", "group"))
     rest = (near.join(labels.toDF("g", "a", "p"), "g").join(labels.toDF("h", "b", "q"), "h").where("p != q")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = links.union(_linked(stored(rest, "rest"), docs, members, similar))
+    links = links.union(_linked(stored(rest, "rest"), docs, signed, members, similar))
 
     # Copies hang on the document that stands for their set.
     first = some.select("doc_id", "set_key").join(members.select("set_key", "node"), "set_key")
@@ -175,7 +185,7 @@ def near_duplicates(docs: DataFrame, similar: int = SIMILAR, doc: str = "doc_id"
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingles of the wanted documents, one row per distinct set."""
+    """The shingles of the wanted documents; a repeated row gives a repeated set."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +197,7 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 ["node", "shingles"]).filter(pa.array(same, pa.bool_()))
 
     rows = wanted.join(docs, wanted["node"] == docs["doc_id"]).select("node", "set_key", "text")
-    return rows.mapInArrow(whole, f"node {kind}, shingles array<long>").dropDuplicates(["node"])
+    return rows.mapInArrow(whole, f"node {kind}, shingles array<long>")
 
 
 def one_of_each(docs: DataFrame, similar: int = SIMILAR, doc: str = "doc_id", text: str = "text") -> DataFrame:
