@@ -133,5 +133,7 @@ def multi_segment_overlap_approx(spark: SparkSession, data_dir: str,
     found = sums.join(unions, sums["combo_of"] == unions["combo_bits"])
     named = F.filter(F.array(*[F.struct(F.lit(1 << i).alias("bit"), F.lit(n).alias("name")) for i, n in enumerate(names)]),
                      lambda s: F.col("combo_bits").bitwiseAND(s["bit"]) != 0)
+    # Smaller combos first, then in parameter order.
+    found = found.orderBy(F.size(named), F.transform(named, lambda s: s["bit"]))
     return found.select(F.array_join(F.transform(named, lambda s: s["name"]), "&").alias("combo"), F.size(named).alias("size"),
                         F.least(F.greatest("common", F.lit(0)), "smallest").cast("bigint").alias("users_est"))
