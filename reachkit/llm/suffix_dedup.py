@@ -2,27 +2,30 @@
 
 Equal strings must meet in one task, but shipping every suffix of the corpus is out of the question. Each
 100-byte string is therefore filed under its lowest-hashed 48-byte piece, which equal strings have in common.
-Pieces that occur once in the corpus are dropped; the text around the others goes to shards by piece, and a
-suffix array of each shard finds the equal strings as neighbours with a common prefix of 100 bytes.
+Neighbouring strings with one piece form a snippet. Snippets whose piece occurs once are dropped, and equal
+snippets are found by their hashes alone. Only snippets that differ around a common piece go to shards, where
+suffix arrays find equal strings as neighbours with a common prefix of 100 bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from reachkit.llm.decontamination import suffix_array
 from reachkit.llm.few_ids import matching, with_maybe
 from reachkit.llm.storage import stored
+from reachkit.llm.suffix_arrays import common_prefixes, induced_suffix_array
 from reachkit.llm.texts import slices, spread, utf8
 
 LEAST_BYTES = 100
 PIECE_BYTES = 48
+#: Strings with their piece at up to so many places go to a shard together; they have all other bytes in common.
+PART_STARTS = 8
 #: Text in one suffix array.
 SHARD_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -44,12 +47,16 @@ def _piece_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return out ^ (out >> np.uint64(29))
 
 
-def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring 100-byte strings filed under one piece: text, first start, number of starts, piece."""
+def _snippets(texts: pa.Array) -> list[np.ndarray]:
+    """Runs of neighbouring 100-byte strings filed under one piece.
+
+    Returns each run's text, first start, number of starts, the place of the piece behind the first start, and
+    hashes of the piece and of all bytes of the run.
+    """
     at, data = utf8(texts)
-    empty = np.empty(0, np.int64)
-    if len(data) < LEAST_BYTES:
-        return empty, empty, empty, empty
+    count = np.maximum(0, np.diff(at) - LEAST_BYTES + 1)
+    if not count.sum():
+        return [np.empty(0, np.int64)] * 6
     hashes = _piece_hashes(np.frombuffer(data, np.uint8), PIECE_BYTES)
     low = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(hashes.size, dtype=np.uint64)
     reach, width = LEAST_BYTES - PIECE_BYTES + 1, 1
@@ -57,40 +64,46 @@ def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
         low, width = np.minimum(low[:-width], low[width:]), 2 * width
     if reach > width:
         low = np.minimum(low[:width - reach], low[reach - width:])
-    count = np.maximum(0, np.diff(at) - LEAST_BYTES + 1)
     starts = spread(at[:-1], count)
     piece = (low[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     text = np.repeat(np.arange(count.size), count)
-    if not starts.size:
-        return empty, empty, empty, empty
     first = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (text[1:] != text[:-1])))
-    return text[first], starts[first] - at[text[first]], np.diff(np.append(first, starts.size)), hashes[piece[first]].view(np.int64)
+    n = np.diff(np.append(first, starts.size))
+    begin, piece, text, view = starts[first], piece[first], text[first], memoryview(data)
+    whole = [xxh64_intdigest(view[a:b]) for a, b in zip(begin.tolist(), (begin + n + LEAST_BYTES - 1).tolist())]
+    return [text, begin - at[text], n, piece - begin, hashes[piece].view(np.int64), np.array(whole, np.uint64).view(np.int64)]
+
+
+def _parts(doc_id: int, raw: bytes, places: list[dict]) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """Cuts a document's snippets so that all strings of a part, here and elsewhere, have the bytes of its key."""
+    for place in places:
+        start, n, behind = place["start"], place["n"], place["behind"]
+        for part in range((behind - n + 1) // PART_STARTS, behind // PART_STARTS + 1):
+            last = start + behind - part * PART_STARTS
+            first = last - PART_STARTS + 1
+            key = xxh64_intdigest(raw[last:first + LEAST_BYTES], part) - 2**63
+            first, last = max(first, start), min(last, start + n - 1)
+            yield doc_id, first, last - first + 1, key, raw[first:last + LEAST_BYTES]
 
 
 def _equal_strings(data: bytes, starts: np.ndarray) -> np.ndarray:
     """For each start, in order, whether the 100 bytes from it also stand at an earlier start."""
-    raw = np.frombuffer(data + bytes(LEAST_BYTES), np.uint8)
-    order = suffix_array(raw[:len(data)].astype(np.int64), LEAST_BYTES)
-    wanted = np.full(len(data), -1, np.int64)
-    wanted[starts] = np.arange(starts.size)
-    order = order[wanted[order] >= 0]
-    same = np.ones(max(0, order.size - 1), bool)
-    for k in range(LEAST_BYTES):
-        left = np.flatnonzero(same)
-        same[left] = raw[order[left] + k] == raw[order[left + 1] + k]
-    group = np.cumsum(np.append(0, ~same))[:order.size]
-    rank = wanted[order]
-    first = np.full(int(group[-1]) + 1 if order.size else 0, starts.size)
-    np.minimum.at(first, group, rank)
-    repeated = np.zeros(starts.size, bool)
-    repeated[rank] = rank > first[group]
-    return repeated
+    text = np.frombuffer(data, np.uint8)
+    order = induced_suffix_array(text)
+    group = np.cumsum(common_prefixes(text, order, LEAST_BYTES) < LEAST_BYTES)
+    nth = np.full(text.size, starts.size)
+    nth[starts] = np.arange(starts.size)
+    first = np.full(text.size + 1, starts.size)
+    np.minimum.at(first, group, nth[order])
+    group_of = np.empty(text.size, np.int64)
+    group_of[order] = group
+    return first[group_of[starts]] < np.arange(starts.size)
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Repeated strings among snippets that come sorted by piece, document and start.
+    """Repeated strings among parts that come sorted by key, document and start.
 
-    Of a piece with more text than one shard holds, only snippets with a string not seen before are kept for
+    Of a key with more text than one shard holds, only parts with a string not seen before are kept for
     comparison with the next ones.
     """
     def judge(rows: list[dict], old: int) -> tuple[pa.RecordBatch, list[dict]]:
@@ -110,7 +123,7 @@ def _repeats(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa
             pa.array([rows[k]["doc_id"] for k in owner[first].tolist()], pa.int64()),
             pa.array(np.array([r["start"] for r in rows], np.int64)[owner[first]] + starts[first] - begin[owner[first]]),
             pa.array(length + LEAST_BYTES - 1)], names)
-        return out, [r for r, new in zip(rows, fresh.tolist()) if new and r["piece"] == rows[-1]["piece"]]
+        return out, [r for r, new in zip(rows, fresh.tolist()) if new and r["key"] == rows[-1]["key"]]
 
     rows: list[dict] = []
     old = held = 0
@@ -132,25 +145,44 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     Earlier is in a document with a smaller id, or before in the same one. Ranges may overlap.
     """
+    columns = ["doc_id", "start", "n", "behind", "piece", "snippet"]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SHARD_BYTES):
-            text, start, count, piece = _runs(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text, pa.int64())), pa.array(start, pa.int64()),
-                                              pa.array(count, pa.int32()), pa.array(piece, pa.int64())], ["doc_id", "start", "n", "piece"])
-
-    filed = docs.mapInArrow(file, "doc_id long, start long, n int, piece long")
-    order = Window.partitionBy("piece").orderBy("doc_id", "start")
-    again = (filed.withColumn("_next", F.lead("start").over(order)).withColumn("_last", F.lag("start").over(order))
-             .where("_next is not null or _last is not null").drop("_next", "_last"))
-    again = stored(again, "pieces")
-    places = again.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "piece")).alias("places"))
-    texts = matching(docs, again.select("doc_id").distinct(), "doc_id").join(places, "doc_id")
-    cut = (texts.select("doc_id", F.col("text").cast("binary").alias("_bytes"), F.explode("places").alias("p"))
-           .select("doc_id", "p.start", "p.n", "p.piece",
-                   F.expr(f"substring(_bytes, cast(p.start + 1 as int), p.n + {LEAST_BYTES - 1})").alias("bytes")))
+            text, *rest = _snippets(batch.column("text"))
+            doc = batch.column("doc_id").take(pa.array(text, pa.int64()))
+            yield pa.RecordBatch.from_arrays([doc, *(pa.array(v.astype(k.to_pandas_dtype()), k) for v, k in zip(rest, kinds[1:]))], columns)
+
+    filed = docs.mapInArrow(file, "doc_id long, start long, n int, behind int, piece long, snippet long")
+    order = Window.partitionBy("piece").orderBy("snippet", "doc_id", "start")
+    all_of = Window.partitionBy("piece")
+    again = (filed.withColumn("_before", F.lag("snippet").over(order)).withColumn("_after", F.lead("snippet").over(order))
+             .where("_before is not null or _after is not null")
+             .withColumn("copy", F.coalesce(F.expr("_before = snippet"), F.lit(False)))
+             .withColumn("differ", F.min("snippet").over(all_of) != F.max("snippet").over(all_of)))
+    again = stored(again.where("copy or differ").drop("_before", "_after", "snippet", "differ"), "pieces")
+    copies = again.where("copy").select("doc_id", "start", F.expr(f"cast(n + {LEAST_BYTES - 1} as long)").alias("length"))
+
+    # A copy's strings all start in the first of its kind too, so only the first ones are compared.
+    places = again.where("not copy").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "behind")).alias("places"))
+    places = stored(places, "places")
+    texts = matching(docs, places.select("doc_id"), "doc_id").join(places, "doc_id")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", SHARD_BYTES):
+            for row in range(batch.num_rows):
+                one = batch.slice(row, 1).to_pylist()[0]
+                parts = zip(*_parts(one["doc_id"], one["text"].encode(), one["places"]))
+                yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(
+                    parts, (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()))], ["doc_id", "start", "n", "key", "bytes"])
+
+    dealt = texts.select("doc_id", "text", "places").mapInArrow(cut, "doc_id long, start long, n int, key long, bytes binary")
+    order = Window.partitionBy("key").orderBy("doc_id", "start")
+    met = (dealt.withColumn("_next", F.lead("start").over(order)).withColumn("_last", F.lag("start").over(order))
+           .where("_next is not null or _last is not null").drop("_next", "_last").sortWithinPartitions("key", "doc_id", "start"))
     names = ["doc_id", "start", "length"]
-    dealt = cut.repartition("piece").sortWithinPartitions("piece", "doc_id", "start")
-    return dealt.mapInArrow(lambda batches: _repeats(batches, names), "doc_id long, start long, length long")
+    return copies.union(met.mapInArrow(lambda batches: _repeats(batches, names), "doc_id long, start long, length long"))
 
 
 def remove_repeated_strings(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:

@@ -42,7 +42,7 @@ def test_small_shards_find_the_same(monkeypatch):
     import pyarrow as pa
     rng = random.Random(5)
     base = [bytes(rng.choices(b"ab", k=120)) for _ in range(3)]
-    rows = [{"piece": 1, "doc_id": i, "start": 0, "n": 21, "bytes": rng.choice(base)} for i in range(50)]
+    rows = [{"key": 1, "doc_id": i, "start": 0, "n": 21, "bytes": rng.choice(base)} for i in range(50)]
     batch = pa.RecordBatch.from_pylist(rows)
     names = ["doc_id", "start", "length"]
     read = lambda: sorted(tuple(r.values()) for b in suffix_dedup._repeats(iter([batch]), names) for r in b.to_pylist())
