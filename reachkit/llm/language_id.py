@@ -75,7 +75,7 @@ class Model:
 def fit(labelled: DataFrame, doc: str = "doc_id", text: str = "text", lang: str = "lang", most: int = FIT_DOCS) -> Model | None:
     """Fits a model on at most ``most`` documents with a text and a language; None if there are none."""
     rows = labelled.select(F.col(doc).alias("doc"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    rows = rows.where("text is not null and lang is not null").orderBy(F.xxhash64("doc"), "doc").limit(most).select("text", "lang")
+    rows = rows.where("text is not null and lang is not null").orderBy(F.xxhash64("doc"), "doc").limit(most)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -84,7 +84,7 @@ def fit(labelled: DataFrame, doc: str = "doc_id", text: str = "text", lang: str
             table = pa.table({"key": words.cast(pa.large_string()).cast(pa.string()), "lang": lang}).group_by(["key", "lang"]).aggregate([([], "count_all")])
             yield from table.rename_columns(["key", "lang", "n"]).combine_chunks().to_batches()
 
-    counts = rows.repartition(F.xxhash64("text")).mapInArrow(count, "key string, lang string, n long").groupBy("key", "lang").agg(F.sum("n").alias("n"))
+    counts = rows.repartition("doc").mapInArrow(count, "key string, lang string, n long").groupBy("key", "lang").agg(F.sum("n").alias("n"))
     words = counts.orderBy(F.desc("n"), "key", "lang").limit(MOST_WORDS).toArrow()
     if not words.num_rows:
         return None
