@@ -145,23 +145,29 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     Earlier is in a document with a smaller id, or before in the same one. Ranges may overlap.
     """
-    columns = ["doc_id", "start", "n", "behind", "piece", "snippet"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+    columns = ["doc_id", "start", "n", "behind", "piece", "snippet", "known"]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()]
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SHARD_BYTES):
-            text, *rest = _snippets(batch.column("text"))
-            doc = batch.column("doc_id").take(pa.array(text, pa.int64()))
-            yield pa.RecordBatch.from_arrays([doc, *(pa.array(v.astype(k.to_pandas_dtype()), k) for v, k in zip(rest, kinds[1:]))], columns)
-
-    filed = docs.mapInArrow(file, "doc_id long, start long, n int, behind int, piece long, snippet long")
-    order = Window.partitionBy("piece").orderBy("snippet", "doc_id", "start")
-    all_of = Window.partitionBy("piece")
+            text, start, n, behind, piece, snippet = _snippets(batch.column("text"))
+            doc = batch.column("doc_id").to_numpy()[text]
+            # Copies of a snippet in this very batch are known for what they are; they need not meet at its piece.
+            order = np.lexsort((start, doc, snippet, piece))
+            known = np.zeros(text.size, bool)
+            known[order[1:]] = (piece[order[1:]] == piece[order[:-1]]) & (snippet[order[1:]] == snippet[order[:-1]])
+            piece = np.where(known, doc * 1_000_003 + start, piece)
+            values = (doc, start, n, behind, piece, snippet, known)
+            yield pa.RecordBatch.from_arrays([pa.array(v.astype(k.to_pandas_dtype()), k) for v, k in zip(values, kinds)], columns)
+
+    filed = docs.where("doc_id is not null").mapInArrow(file, "doc_id long, start long, n int, behind int, piece long, snippet long, known boolean")
+    order = Window.partitionBy("piece", "known").orderBy("snippet", "doc_id", "start")
+    all_of = Window.partitionBy("piece", "known")
     again = (filed.withColumn("_before", F.lag("snippet").over(order)).withColumn("_after", F.lead("snippet").over(order))
-             .where("_before is not null or _after is not null")
-             .withColumn("copy", F.coalesce(F.expr("_before = snippet"), F.lit(False)))
+             .where("known or _before is not null or _after is not null")
+             .withColumn("copy", F.expr("known or coalesce(_before = snippet, false)"))
              .withColumn("differ", F.min("snippet").over(all_of) != F.max("snippet").over(all_of)))
-    again = stored(again.where("copy or differ").drop("_before", "_after", "snippet", "differ"), "pieces")
+    again = stored(again.where("copy or differ").drop("_before", "_after", "piece", "snippet", "known", "differ"), "pieces")
     copies = again.where("copy").select("doc_id", "start", F.expr(f"cast(n + {LEAST_BYTES - 1} as long)").alias("length"))
 
     # A copy's strings all start in the first of its kind too, so only the first ones are compared.
@@ -190,8 +196,8 @@ def remove_repeated_strings(docs: DataFrame, doc: str = "doc_id", text: str = "t
 
     Strings are compared on the whole input, not on what is left of it, and never cross documents. Returns
     ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the remaining bytes, which
-    may break a character at a cut. A null text is empty. Ids must be unique and not null; other columns are
-    left out.
+    may break a character at a cut. A null text is empty. Ids must be unique; texts without an id
+    stay whole and count for no other text. Other columns are left out.
     """
     docs = docs.select(F.col(doc).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     ranges = stored(repeated_ranges(docs), "ranges")

@@ -56,3 +56,9 @@ def test_stored_documents(spark, odd):
     rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_strings(docs).collect()}
     assert got == plain(rows)
+
+
+def test_texts_without_id_stay_whole(spark):
+    docs = spark.createDataFrame([(None, "ab" * 90 + "c"), (None, "x" * 150), (7, "x" * 150)], "doc_id long, text string")
+    rows = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in remove_repeated_strings(docs).collect())
+    assert rows == [(0, 150, 0), (0, 181, 0), (7, 150, 149)]
