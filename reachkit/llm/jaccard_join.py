@@ -2,7 +2,7 @@
 
 Two sets with a Jaccard similarity of at least t share a shingle among the first few of each (their prefixes)
 in any common order. Documents with the same prefix and size form a group; groups that share a prefix shingle
-are compared by size and position, and only then are their members' whole sets intersected.
+are compared by size, position and a bitmap of each set, and only then are their members' whole sets intersected.
 
 Large groups of near copies would still give a number of pairs that grows with the square of their size. So
 each list of groups with a common shingle is first linked to one centre. Pairs are then needed only between
@@ -28,9 +28,11 @@ from reachkit.llm.texts import WHITE_SPACE, separators, slices, split_words
 SHINGLE_WORDS = 5
 #: Links need a similarity of so many hundredths.
 SIMILAR = 80
-#: Shingles in more than one of so many documents go last in the common order.
-FREQUENT = 1000
+#: Shingles found so often go last in the common order, but no more of them than are quickly sent to every task.
+FREQUENT = 8
 MOST_FREQUENT = 1_000_000
+#: Bits that sum up a whole set, at least; larger sets have the next power of two.
+BITS = 1024
 _TABLE = separators(WHITE_SPACE, lower=True)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -62,7 +64,8 @@ def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> list[np.ndarray
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """Hashes of the shingles in many documents, from rare to frequent; at most ``MOST_FREQUENT`` of them.
 
-    They only set the order of shingles: any choice gives the same links.
+    The least frequency rises as far as that takes. They only set the order of shingles: any choice gives the
+    same links.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -70,13 +73,31 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(shingle[n > 2].view(np.int64)), pa.array(n[n > 2])], ["shingle", "n"])
 
     counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    least = max(8, docs.count() // FREQUENT)
-    rows = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).select("shingle").toArrow()
-    return rows.column("shingle").to_numpy()[::-1].view(np.uint64)
+    counts = stored(counts.where(F.col("n") >= FREQUENT), "frequent")
+    level = F.floor(F.log2("n") * 4)
+    least = total = 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > MOST_FREQUENT:
+            least = row["level"] + 1
+            break
+    rows = counts.where(level >= least).toArrow()
+    shingles = rows.column("shingle").to_numpy().view(np.uint64)
+    return shingles[np.lexsort((shingles, rows.column("n").to_numpy()))]
+
+
+def set_bits(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of a set: whether an odd number of its shingles fall on each bit.
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits.
+    """
+    bits = max(BITS, 1 << (shingles.size - 1).bit_length())
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def signatures(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
-    """Size of each document's set, a key for the set, a key for its prefix and size, and the prefix itself."""
+    """Size of each document's set, a key for the set, a key for its prefix and size, the prefix itself, and its bitmap."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +105,7 @@ def signatures(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
         frequent = np.append(shared.value[order], np.uint64(2**64 - 1))
         rank = np.append(order + 1, 0)
         for batch in slices(batches, "text"):
-            columns: list[list] = [[], [], [], []]
+            columns: list[list] = [[], [], [], [], []]
             for shingles in shingle_sets(batch.column("text")):
                 size = shingles.size
                 place = np.searchsorted(frequent, shingles)
@@ -93,14 +114,15 @@ def signatures(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
                 prefix = shingles[np.argsort(late, kind="stable")[:reach]] if late.any() else shingles[:reach]
                 for column, value in zip(columns, (
                         size, blake2b(shingles.tobytes(), digest_size=16).digest(),
-                        blake2b(prefix.tobytes() + size.to_bytes(8, "little"), digest_size=16).digest(), prefix.view(np.int64))):
+                        blake2b(prefix.tobytes() + size.to_bytes(8, "little"), digest_size=16).digest(), prefix.view(np.int64),
+                        set_bits(shingles))):
                     column.append(value)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, columns, (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())))],
-                ["doc_id", "n_shingles", "set_key", "group_key", "prefix"])
+                [batch.column("doc_id"), *map(pa.array, columns, (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())))],
+                ["doc_id", "n_shingles", "set_key", "group_key", "prefix", "bits"])
 
     return docs.mapInArrow(sign, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, "
-                                 "set_key binary, group_key binary, prefix array<long>")
+                                 "set_key binary, group_key binary, prefix array<long>, bits array<long>")
 
 
 def _can_link(x: str, y: str, similar: int) -> Column:
@@ -108,13 +130,21 @@ def _can_link(x: str, y: str, similar: int) -> Column:
     return F.expr(f"{100 + similar} * least({x}.size - {x}.at, {y}.size - {y}.at) >= {similar} * ({x}.size + {y}.size)")
 
 
+def _folded(bits: Column, longs: Column) -> Column:
+    """The bitmap with half as many bits if it has more than ``longs`` numbers."""
+    half = F.zip_with(F.slice(bits, F.lit(1), longs), F.slice(bits, longs + 1, longs), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(bits) > longs, half).otherwise(bits)
+
+
 def _possible(pairs: DataFrame, signed: DataFrame, similar: int) -> DataFrame:
-    """The pairs whose prefixes have enough in common; what follows the prefixes counts as if all of it matched."""
+    """The pairs whose sets may have enough in common, from the least number of shingles in which they differ."""
     ids = stored(pairs.select("a").union(pairs.select("b")).distinct(), "ids")
-    few = matching(signed.select("doc_id", "n_shingles", "prefix"), ids, "doc_id")
+    few = matching(signed.select("doc_id", "n_shingles", "bits"), ids, "doc_id")
     both = pairs.join(few.toDF("a", "n", "p"), "a").join(few.toDF("b", "m", "q"), "b")
-    most = F.size(F.array_intersect("p", "q")) + F.greatest(F.col("n") - F.size("p"), F.col("m") - F.size("q"))
-    return both.where((100 + similar) * most >= similar * (F.col("n") + F.col("m"))).select("a", "b")
+    # Sets of which one is over twice as large have no count here, and cannot link.
+    longs = F.least(F.size("p"), F.size("q"))
+    differ = F.aggregate(F.zip_with(_folded(F.col("p"), longs), _folded(F.col("q"), longs), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    return both.where((100 + similar) * (F.col("n") + F.col("m") - differ) >= 2 * similar * (F.col("n") + F.col("m"))).select("a", "b")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, signed: DataFrame, members: DataFrame, similar: int) -> DataFrame:

@@ -72,6 +72,15 @@ def test_groups_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept) == sorted({c for _, c in want.values()})
 
 
+def test_long_sets_on_both_sides_of_a_bitmap_size(spark):
+    rng = random.Random(9)
+    base = [str(rng.randrange(10**6)) for _ in range(1080)]
+    docs = [(i, " ".join(base[:n])) for i, n in enumerate((1080, 1000, 870, 860, 700, 690, 560))]
+    docs += [(9, " ".join(base[:600] + [w + "x" for w in base[600:]])), (10, " ".join(base[:1000] + base[:1000]))]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame).collect()} == plain(docs)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
