@@ -266,19 +266,24 @@ GROUP BY d.day, s.segment_name
 def asof_segment_reach_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily distinct users per defined segment using the profile version in force at each view's arrival.
 
-    An interval join on user id: each view meets only its own user's versions
-    (a handful per user), and repeated views are absorbed by the final distinct
-    count. Adaptive execution splits a heavy user's partition of the join.
+    On the days between a version's first and last, any view of the user counts, so
+    one row per user and day is joined. Only on a version's first and last day do
+    the views' times matter; those joins are on user and day, which spreads a heavy
+    account over its days.
     """
     defs = segment_defs_rows(read_table(spark, data_dir, "segment_defs"))
     preds = defined_audiences(defs)
     views = read_table(spark, data_dir, "site_views").select("user_id", "arrival_ts")
-    hits = views.where(F.col("user_id").isNotNull())
+    hits = views.where(F.col("user_id").isNotNull()).withColumn("day", utc_date("arrival_ts"))
     hist = prof.history(read_table(spark, data_dir, "user_profiles")).select(
-        F.col("user_id").alias("h_user"), "valid_from", "valid_to", "age_id", "user_seg")
-    cond = ((hits.user_id == hist.h_user) & (hits.arrival_ts >= hist.valid_from)
-            & (hist.valid_to.isNull() | (hits.arrival_ts < hist.valid_to)))
-    matched = hits.join(hist, cond).select(utc_date("arrival_ts").alias("day"), "user_id", "age_id", "user_seg")
+        "user_id", "valid_from", "valid_to", "age_id", "user_seg",
+        utc_date("valid_from").alias("first_day"), utc_date("valid_to").alias("last_day"))
+    between = (hits.select("user_id", "day").distinct().join(hist, "user_id")
+               .where((F.col("day") > F.col("first_day")) & (F.col("last_day").isNull() | (F.col("day") < F.col("last_day")))))
+    ends = hist.withColumn("day", F.explode(F.array_distinct(F.array("first_day", "last_day"))))
+    at_ends = hits.join(ends, ["user_id", "day"]).where(
+        (F.col("arrival_ts") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("arrival_ts") < F.col("valid_to"))))
+    matched = between.select("day", "user_id", "age_id", "user_seg").union(at_ends.select("day", "user_id", "age_id", "user_seg"))
     per_seg = (matched.select("day", "user_id", F.explode(matching_names(preds)).alias("segment_name"))
                .groupBy("day", "segment_name").agg(F.count_distinct("user_id").alias("users")))
     days = views.select(utc_date("arrival_ts").alias("day")).distinct()

@@ -152,11 +152,15 @@ def reach_rollup_asset_day(spark: SparkSession, data_dir: str, lg_k: int = hll.D
 
     The finest level is aggregated once; coarser levels add view counts (a view id
     belongs to exactly one day and asset) and union user sketches, so a user
-    seen on several assets or days counts once in every roll-up.
+    seen on several assets or days counts once in every roll-up. Views and users
+    have an aggregate each: together with a distinct count, every view id would
+    carry a sketch of its own through the shuffle.
     """
-    views = read_table(spark, data_dir, "site_views").select("view_id", "user_id", "asset_id", "arrival_ts")
-    finest = views.groupBy(utc_date("arrival_ts").alias("day"), "asset_id").agg(
-        F.count_distinct("view_id").alias("views"), F.hll_sketch_agg("user_id", lg_k).alias("sk"))
+    views = read_table(spark, data_dir, "site_views").select(
+        "view_id", "user_id", "asset_id", utc_date("arrival_ts").alias("day"))
+    counts = views.groupBy("day", "asset_id").agg(F.count_distinct("view_id").alias("views"))
+    users = views.groupBy("day", "asset_id").agg(F.hll_sketch_agg("user_id", lg_k).alias("sk"))
+    finest = counts.unionByName(users, allowMissingColumns=True)
     cube = finest.cube("day", "asset_id").agg(F.sum("views").alias("views"), F.hll_union_agg("sk").alias("sk"))
     return cube.select("day", "asset_id", F.col("views").cast("bigint"), hll.estimate("sk").alias("users_est"))
 
