@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ SIMILAR = 80
 #: Shingles found so often go last in the common order, but no more of them than are quickly sent to every task.
 FREQUENT = 8
 MOST_FREQUENT = 1_000_000
+#: Shingles that a task sorts at once to count them, 64 MB.
+COUNTED_AT_ONCE = 8_000_000
 #: Bits that sum up a whole set, at least; larger sets have the next power of two.
 BITS = 1024
 _TABLE = separators(WHITE_SPACE, lower=True)
@@ -68,9 +71,14 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     same links.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            shingle, n = np.unique(np.concatenate(shingle_sets(batch.column("text"))), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(shingle[n > 2].view(np.int64)), pa.array(n[n > 2])], ["shingle", "n"])
+        # Shingles found once in a run of texts are left out, so runs are long.
+        held: list[np.ndarray] = []
+        for batch in chain(slices(batches, "text"), [None]):
+            held += shingle_sets(batch.column("text")) if batch else []
+            if held and (batch is None or sum(s.size for s in held) > COUNTED_AT_ONCE):
+                shingle, n = np.unique(np.concatenate(held), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(shingle[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
+                held = []
 
     counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     counts = stored(counts.where(F.col("n") >= FREQUENT), "frequent")
