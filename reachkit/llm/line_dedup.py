@@ -1,8 +1,8 @@
-"""Line de-duplication: passages of several lines that occur more than once in the corpus are removed.
+"""Line de-duplication: passages that occur more than once in the corpus are removed.
 
-Texts are cut into chunks of whole lines where a rolling hash over the hashes of neighbouring lines is lower
-than at the lines beside. Cuts depend on the few lines around them alone, so a passage is cut alike wherever it
-stands, and no two cuts are one line apart.
+A passage is any two or more neighbouring lines with words, or a single long line. It is found by windows: each
+long line, and each two neighbouring lines of which one is short. A longer passage is the union of its windows,
+so it is found whole, wherever it stands and whatever lines are around it.
 """
 
 from __future__ import annotations
@@ -11,60 +11,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
-#: A chunk must have so many lines with a word to count as a passage.
-LEAST_LINES = 2
-
-
-def _with_chunks(docs: DataFrame, text: str) -> DataFrame:
-    """Adds ``_lines`` and ``_chunks``: first line and number of lines of every chunk, in order."""
-    return (docs.withColumn("_lines", F.split(F.coalesce(F.col(text), F.lit("")), "\n"))
-            .withColumn("_marks", F.transform("_lines", lambda s: F.xxhash64(s)))
-            .withColumn("_rolling", F.expr("transform(_marks, (m, i) -> xxhash64(m, get(_marks, i - 1)))"))
-            .withColumn("_ends", F.expr("""filter(sequence(1, size(_lines)), n -> n = size(_lines) or n between 2 and size(_lines) - 2
-                and get(_rolling, n - 1) < get(_rolling, n - 2) and get(_rolling, n - 1) <= get(_rolling, n))"""))
-            .withColumn("_chunks", F.expr("transform(_ends, (n, k) -> struct(coalesce(get(_ends, k - 1), 0) as at, "
-                                          "n - coalesce(get(_ends, k - 1), 0) as lines))"))
-            .drop("_marks", "_rolling", "_ends"))
-
-
-def _passages(docs: DataFrame, doc: str, text: str) -> DataFrame:
-    """One row for each chunk with enough lines: its place, its text and the text's hash."""
-    rows = _with_chunks(docs.select(F.col(doc).alias("_doc"), F.xxhash64(text).alias("_version"), F.col(text).alias("_text")), "_text")
-    # The outer form, as Spark would filter on the chunks below their steps and cut each text once more.
-    rows = rows.select("_doc", "_version", "_lines", F.explode_outer("_chunks").alias("_chunk"))
-    lines = F.slice("_lines", F.col("_chunk.at") + 1, F.col("_chunk.lines"))
-    return (rows.where(F.col("_chunk.lines") >= LEAST_LINES)
-            .where(F.size(F.filter(lines, lambda s: F.trim(s, F.lit(WHITE_SPACE)) != "")) >= LEAST_LINES)
-            .select("_doc", "_version", F.col("_chunk.at").alias("_at"), F.array_join(lines, "\n").alias("_passage"))
-            .withColumn("_key", F.xxhash64("_passage")))
+#: A line with so many letters, about ten words, is a passage by itself; letters also count where no spaces part words.
+LONG_LINE_LETTERS = 50
+_LONG = rf"^(?:[^\p{{L}}]*+\p{{L}}){{{LONG_LINE_LETTERS}}}"
+
+
+def _windows(docs: DataFrame, doc: str, text: str) -> DataFrame:
+    """One row for each window: ``_at`` and ``_size``, the lines that go with it, and ``_key``, a digest of its text.
+
+    Blank lines go with the line before them, those at the start of a text with the first line. Between the two
+    lines of a window they are part of its text.
+    """
+    rows = docs.select(F.col(doc).alias("_doc"), F.xxhash64(text).alias("_version"), F.split(text, "\n").alias("_lines"))
+    rows = (rows.withColumn("_marks", F.transform("_lines", lambda s: F.sha2(s, 256)))
+            .withColumn("_full", F.filter(F.transform("_lines", lambda s, i: F.when(F.trim(s, F.lit(WHITE_SPACE)) != "", i)),
+                                          lambda i: i.isNotNull()))
+            .withColumn("_long", F.transform("_full", lambda i: F.get("_lines", i).rlike(_LONG))))
+
+    def window(at, k, lines: int, wanted):
+        start = F.when(k == 0, 0).otherwise(at)
+        marks = F.slice("_marks", at + 1, F.get("_full", k + (lines - 1)) - at + 1)
+        return F.struct(start.alias("_at"), (F.coalesce(F.get("_full", k + lines), F.size("_lines")) - start).alias("_size"),
+                        F.when(wanted, F.unhex(F.sha2(F.array_join(marks, ""), 256))).alias("_key"))
+
+    found = F.flatten(F.transform("_full", lambda at, k: F.array(
+        window(at, k, 1, F.get("_long", k)), window(at, k, 2, ~(F.get("_long", k) & F.get("_long", k + 1))))))
+    # The outer form, as Spark would filter on the windows below their steps and digest each text once more.
+    rows = rows.select("_doc", "_version", F.inline_outer(F.filter(found, lambda w: w["_key"].isNotNull())))
+    return rows.where("_key is not null")
 
 
 def repeated_passages(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
-    """For each document with repeats, the first lines ``_repeats`` of the chunks that occur earlier in the corpus.
+    """For each document with repeats, ``_repeats``: first line and number of lines of the windows that occur earlier.
 
-    The first occurrence (smallest id, then place) stays. Equal hashes count only if all their texts are equal
-    byte by byte; should two texts ever share a hash, both stay.
+    The first occurrence (smallest id, then place) stays. SHA-256 digests stand for the windows' bytes.
     """
-    rows = _passages(docs, doc, text)
-    known = (rows.groupBy("_key").agg(F.count("*").alias("n"), F.min("_passage").alias("low"), F.max("_passage").alias("high"),
-                                      F.min(F.struct("_doc", "_version", "_at")).alias("_first"))
-             .where("n > 1 and low = high").select("_key", "_first"))
-    again = rows.join(known, "_key").where(~F.struct("_doc", "_version", "_at").eqNullSafe(F.col("_first")))
-    return again.groupBy("_doc", "_version").agg(F.collect_set("_at").alias("_repeats"))
+    rows = _windows(docs, doc, text)
+    known = rows.groupBy("_key").agg(F.count("*").alias("n"), F.min(F.struct("_doc", "_version", "_at")).alias("_first")).where("n > 1")
+    # As a new value, the key is dealt once more before the join, and Spark can then split a very common one over tasks.
+    known = known.select(F.concat("_key", F.lit(b"")).alias("_known"), "_first")
+    again = rows.join(known, F.col("_key") == F.col("_known")).where(~F.struct("_doc", "_version", "_at").eqNullSafe(F.col("_first")))
+    return again.groupBy("_doc", "_version").agg(F.collect_set(F.struct("_at", "_size")).alias("_repeats"))
 
 
 def remove_repeated_passages(docs: DataFrame, doc: str = "doc_id", text: str = "text", count: str | None = None) -> DataFrame:
-    """Removes multi-line passages that occur earlier in the corpus; keeps every row and its columns.
+    """Removes passages that occur earlier in the corpus or in the same text; keeps every row and its columns.
 
-    A document whose passages are all repeats ends up with an empty text. Null and empty texts stay as they
-    are, and so do single repeated lines. Repeated rows (same id and text) count as one document. ``count``
-    names an added column with the number of lines removed.
+    The first occurrence of every line stays. A document whose passages are all repeats ends up with an empty
+    text. Null and empty texts stay as they are, and so do short lines repeated without a neighbour. Repeated
+    rows (same id and text) count as one document. ``count`` names an added column with the number of lines removed.
     """
     repeats = repeated_passages(docs, doc, text)
     joined = docs.join(repeats, docs[doc].eqNullSafe(repeats["_doc"]) & (F.xxhash64(docs[text]) == repeats["_version"]), "left")
-    rows = _with_chunks(joined, text)
-    kept = F.filter("_chunks", lambda c: ~F.array_contains("_repeats", c["at"]))
-    rows = rows.withColumn("_left", F.flatten(F.transform(kept, lambda c: F.slice("_lines", c["at"] + 1, c["lines"]))))
+    rows = joined.withColumn("_lines", F.when(F.col("_repeats").isNotNull(), F.split(docs[text], "\n")))
+    gone = F.flatten(F.transform("_repeats", lambda w: F.sequence(w["_at"], w["_at"] + w["_size"] - 1)))
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), gone)
+    rows = rows.withColumn("_left", F.when(F.col("_lines").isNotNull(), F.transform(left, lambda i: F.get("_lines", i))))
     changed = F.col("_repeats").isNotNull()
     # A generator of one row: filters on the new text stay above it and don't cut the text once more.
     new = F.struct(F.when(changed, F.array_join("_left", "\n")).otherwise(F.col(text)).alias("_new"),

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from reachkit.llm.line_dedup import line_dedup_report, remove_repeated_passages, _passages
+from reachkit.llm.line_dedup import line_dedup_report, remove_repeated_passages
 
 
 def texts(rng):
@@ -20,25 +20,61 @@ def texts(rng):
     return out + [out[1], None, "", "\n\n\n\n", "same\nsame\nsame\nsame\nsame\nsame"]
 
 
+def plain(docs):
+    """The lines left of each text, by a plain pass over all windows in order."""
+    seen, left = set(), {}
+    for doc, text in docs:
+        lines = (text or "").split("\n")
+        full = [i for i, s in enumerate(lines) if s.strip(" \t\n\x0b\f\r")]
+        long = [sum(c.isalpha() for c in lines[i]) >= 50 for i in full]
+        gone = set()
+        for k, at in enumerate(full):
+            for n in (1, 2):
+                if k + n > len(full) or n == 1 and not long[k]:
+                    continue
+                window = tuple(lines[at:full[k + n - 1] + 1])
+                if window in seen:
+                    gone |= set(range(at if k else 0, full[k + n] if k + n < len(full) else len(lines)))
+                seen.add(window)
+        left[doc] = [s for i, s in enumerate(lines) if i not in gone]
+    return left
+
+
 def test_first_occurrence_stays(spark):
-    docs = spark.createDataFrame(list(enumerate(texts(random.Random(9)))), "doc_id long, text string")
+    made = list(enumerate(texts(random.Random(9))))
+    docs = spark.createDataFrame(made, "doc_id long, text string")
     docs = docs.withColumn("_text", F.lit("clash")).withColumn("_at", F.col("doc_id") * 2)
-    seen, drop = set(), {}
-    for r in sorted(_passages(docs.select("doc_id", "text"), "doc_id", "text").collect(), key=lambda r: (r._doc, r._at)):
-        if r._passage in seen:
-            drop.setdefault(r._doc, []).append((r._at, len(r._passage.split("\n"))))
-        seen.add(r._passage)
+    want = plain(made)
     got = {r.doc_id: r for r in remove_repeated_passages(docs, count="removed").collect()}
     assert len(got) == docs.count()
-    for r in docs.collect():
-        gone = {i for at, n in drop.get(r.doc_id, ()) for i in range(at, at + n)}
-        left = r.text if not gone else "\n".join(s for i, s in enumerate(r.text.split("\n")) if i not in gone)
-        assert (got[r.doc_id].text, got[r.doc_id].removed, got[r.doc_id]._at) == (left, len(gone), r.doc_id * 2)
-    # A passage of twelve lines is found again wherever it stands, up to the lines around its edges.
-    assert sum(len(d) for d in drop.values()) > 40
+    for doc, text in made:
+        removed = len((text or "").split("\n")) - len(want[doc])
+        left = "\n".join(want[doc]) if removed else text
+        assert (got[doc].text, got[doc].removed, got[doc]._at) == (left, removed, doc * 2)
+    # Of the thirty passages of twelve lines, all but the first of each kind are gone whole.
+    assert sum(r.removed >= 12 for r in got.values()) >= 27
     assert got[60].text == ""
 
 
+def test_short_passages_are_removed_whole(spark):
+    rng = random.Random(4)
+    line = lambda: " ".join("".join(rng.choices("abcdefghijkl", k=5)) for _ in range(12))
+    docs, want = [], {}
+    for n in range(1, 6):
+        for blank in ("\n", "\n\n"):
+            passage = blank.join(line() for _ in range(n))
+            for copy in range(4):
+                before, after = line(), line()
+                want[len(docs)] = f"{before}\n{after}" if copy else f"{before}\n{passage}\n{after}"
+                docs.append((len(docs), f"{before}\n{passage}\n{after}"))
+    menu = "Home\nNews\nAbout us"
+    for k in range(3):
+        want[len(docs)] = f"{menu}\npage {k}" if k == 0 else f"page {k}"
+        docs.append((len(docs), f"{menu}\npage {k}"))
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_passages(frame).collect()} == want
+
+
 def test_repeated_rows_and_null_ids(spark):
     text = "\n".join(f"line {i} of a passage" for i in range(30))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text), (2, "other\ntext")], "doc_id long, text string")
