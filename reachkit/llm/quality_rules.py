@@ -12,18 +12,26 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
+#: Characters of scripts that put no spaces between words, and how many of them make a word on average. The range
+#: passes over most other characters before the slower look at their script.
+UNSPACED = r"[\x{E00}-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]]"
+UNSPACED_WORD = 2
+#: Words by white space, and those that unspaced scripts hold besides.
+_ALL_WORDS = f"(n_words + n_unspaced / {UNSPACED_WORD})"
+
 #: Rules by name, in the order of their bits; each is true for a document that fails it.
 RULES = {
-    "too_few_words": "n_words < 50",
+    "too_few_words": f"{_ALL_WORDS} < 50",
     "repeated_words": "100 * n_repeat_words > 50 * n_words",
     "too_many_words": "n_words > 100000",
-    "word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
-    "symbols": "2 * n_symbols > n_words",
+    "word_length": "word_chars < 2 * n_words or word_chars - n_unspaced > 15 * n_words",
+    "symbols": f"2 * n_symbols > {_ALL_WORDS}",
     "repeated_lines": "2 * n_dup_lines > n_lines",
 }
 BASE = ("too_few_words", "repeated_words")
-#: Versions of the policy: the rules that reject a document.
-POLICIES = {1: BASE, 2: (*BASE, "too_many_words", "word_length", "symbols", "repeated_lines")}
+#: Versions of the policy: the rules that reject a document. Length alone rejects none, as books are long;
+#: ``too_many_words`` is only recorded.
+POLICIES = {1: BASE, 2: (*BASE, "word_length", "symbols", "repeated_lines")}
 LATEST = max(POLICIES)
 
 
@@ -57,8 +65,9 @@ def measure(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFra
     """One row per document: ``doc_id`` and its measurements, all taken from the whole text.
 
     Words are runs of anything but ASCII white space. ``n_dup_lines`` counts lines with a word that equal an
-    earlier line, ``n_repeat_words`` the words inside three-word windows found twice or more. A null text has
-    no words and no lines; other columns are left out.
+    earlier line, ``n_repeat_words`` the words inside three-word windows found twice or more, ``n_unspaced`` the
+    characters of scripts without spaces between words. A null text has no words and no lines; other columns are
+    left out.
     """
     rows = docs.select(F.col(doc).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     rows = rows.select("doc_id", "_text", F.array_remove(F.split("_text", r"[\x20\x09-\x0D]+"), "").alias("_words"),
@@ -66,6 +75,7 @@ def measure(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFra
     rows = rows.select("doc_id", F.size("_words").cast("long").alias("n_words"),
                        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
                        F.regexp_count("_text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+                       F.regexp_count("_text", F.lit(UNSPACED)).cast("long").alias("n_unspaced"),
                        F.size("_lines").cast("long").alias("n_lines"),
                        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"), "_words")
     rows = _with_repeated_windows(rows)

@@ -50,3 +50,17 @@ def test_policies_and_ablation(spark, odd):
     left = passing(docs)
     assert left.columns == docs.columns and left.count() == sum(r.two for r in rows)
     assert passing(docs.limit(0)).count() == 0
+
+
+def test_long_texts_and_unspaced_scripts_pass(spark):
+    rng = random.Random(3)
+    word = lambda letters, n: "".join(rng.choices(letters, k=n))
+    book = "\n".join(" ".join(word("abcdefghijklmnop", 6) for _ in range(12)) for _ in range(9000))
+    chinese = "\n".join(word([chr(c) for c in range(0x4E00, 0x5E00)], 40) + "。" for _ in range(20))
+    thai = "\n".join(" ".join(word([chr(c) for c in range(0x0E01, 0x0E2F)], 35) for _ in range(4)) for _ in range(20))
+    mixed = " ".join(word("abcdefgh", 5) for _ in range(60)) + "\n" + chinese
+    unbroken = " ".join(word("abcdefgh", 40) for _ in range(80))
+    docs = spark.createDataFrame(list(enumerate([book, chinese, thai, mixed, unbroken, chinese[:30]])), "doc_id long, text string")
+    assert {r.doc_id for r in passing(docs).collect()} == {0, 1, 2, 3}
+    failed = {r.doc_id: r.failed for r in ledger(docs).collect()}
+    assert failed[0] == mask(("too_many_words",)) and failed[4] == mask(("word_length",))
