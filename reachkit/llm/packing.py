@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reachkit.llm.storage import stored
 from reachkit.llm.texts import slices
-from reachkit.llm.tokens import encode, tokenizer_file
+from reachkit.llm.tokens import SLICE_BYTES, encode, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
 #: Pieces of one length that are ranked together in a task.
@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, e
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             ids, first = encode(batch.column("text"), definition.value)
             ids = np.insert(ids, first[1:], end_id).astype("<u4")
             first = first + np.arange(first.size)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,9 @@ from tokenizers import Tokenizer
 from reachkit.llm.texts import WHITE_SPACE, spread, utf8
 
 #: Words that a worker remembers, about 200 bytes each; a full memory is emptied.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
+#: Bytes of text encoded at once. Encoding takes up to 30 times as much memory.
+SLICE_BYTES = 1 << 20
 
 
 def _kind(c: int) -> int:
@@ -28,6 +31,7 @@ def _kind(c: int) -> int:
 
 
 _KINDS = bytes(map(_kind, range(256)))
+_SPACE = re.compile(rb"[\x09-\x0d ]")
 
 
 def tokenizer_file(name: str) -> str:
@@ -87,11 +91,24 @@ def split(texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     return parts, np.searchsorted(np.flatnonzero(begins), at)
 
 
-def encode(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
+def pieces(text: bytes, most: int) -> list[bytes]:
+    """Cuts a text before white space into pieces of about ``most`` bytes; a longer run without any stays whole."""
+    found, begin = [], 0
+    while len(text) - begin > most and (cut := _SPACE.search(text, begin + most)):
+        found.append(text[begin:cut.start()])
+        begin = cut.start()
+    return [*found, text[begin:]]
+
+
+def encode(texts: pa.Array, definition: str, most: int = SLICE_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts on end, and the offset of each text's first id; a null text has none.
 
-    ``definition`` is the JSON text of a tokenizer as ``WordEncoder`` needs it.
+    ``definition`` is the JSON text of a tokenizer as ``WordEncoder`` needs it. A single text of over ``most``
+    bytes is encoded piece by piece.
     """
+    if len(texts) == 1 and texts[0].is_valid and len(cut := pieces(texts[0].as_buffer().to_pybytes(), most)) > 1:
+        ids = np.concatenate([encode(pa.array([piece.decode()]), definition, len(piece))[0] for piece in cut])
+        return ids, np.array([0, ids.size])
     words, first = split(texts)
     coded = words.dictionary_encode()
     ids = encoder(definition).encode(coded.dictionary.to_pylist())

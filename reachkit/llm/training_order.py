@@ -15,14 +15,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
+from tokenizers import Tokenizer
 
 from reachkit.llm.storage import stored
 from reachkit.llm.texts import slices
-from reachkit.llm.tokens import encode, tokenizer_file
+from reachkit.llm.tokens import SLICE_BYTES, encode, tokenizer_file
 from reachkit.session import new_run_dir
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 4096
+#: Records handed on at a time while shards are read.
+READ_RECORDS = 512
 ROUNDS = 6
 
 
@@ -49,32 +52,39 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def id_type(tokenizer: str) -> np.dtype:
+    """The narrowest unsigned type that holds every id of a vocabulary file."""
+    size = Tokenizer.from_file(tokenizer).get_vocab_size()
+    return np.dtype("<u2" if size <= 1 << 16 else "<u4")
+
+
 def token_sequences(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
     """Joins the tokens of each partition's documents, each closed by ``end_id``, and cuts them into sequences.
 
-    Returns ``part`` and ``nth`` (the partition and the place in it), ``tokens`` (little-endian 16-bit ids),
+    Returns ``part`` and ``nth`` (the partition and the place in it), ``tokens`` (little-endian ids of ``id_type``),
     ``n_tokens`` and ``doc_ids``. Only a partition's last sequence is shorter; ``end_id`` fills it up. A null
     or empty text is just its end.
     """
+    kind = id_type(tokenizer)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, nth = TaskContext.get().partitionId(), 0
-        ids, owners = np.empty(0, "<u2"), np.empty(0, np.int64)
+        ids, owners = np.empty(0, kind), np.empty(0, np.int64)
 
         def rows(ids: np.ndarray, owners: np.ndarray, count: int) -> pa.RecordBatch:
             texts = [ids[k * length:(k + 1) * length] for k in range(count)]
             held = [np.unique(owners[k * length:(k + 1) * length]) for k in range(count)]
             return pa.RecordBatch.from_arrays(
                 [pa.array([part] * count, pa.int32()), pa.array(range(nth, nth + count), pa.int64()),
-                 pa.array([np.append(t, np.full(length - t.size, end_id, "<u2")).astype("<u2").tobytes() for t in texts], pa.binary()),
+                 pa.array([np.append(t, np.full(length - t.size, end_id, kind)).astype(kind).tobytes() for t in texts], pa.binary()),
                  pa.array([t.size for t in texts], pa.int32()), pa.array(held, pa.list_(pa.int64()))],
                 ["part", "nth", "tokens", "n_tokens", "doc_ids"])
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             new, first = encode(batch.column("text"), definition.value)
             size = np.diff(first) + 1
-            ids = np.append(ids, np.insert(new, first[1:], end_id).astype("<u2"))
+            ids = np.append(ids, np.insert(new, first[1:], end_id).astype(kind))
             owners = np.append(owners, np.repeat(batch.column("doc_id").fill_null(-1).to_numpy(), size))
             if count := ids.size // length:
                 yield rows(ids, owners, count)
@@ -117,33 +127,38 @@ def write_shards(placed: DataFrame, size: int, path: str, per_shard: int = SHARD
 
 
 def read_shards(spark: SparkSession, path: str, length: int = SEQUENCE_TOKENS, first: int = 0,
-                per_shard: int = SHARD_SEQUENCES) -> DataFrame:
+                per_shard: int = SHARD_SEQUENCES, token_bytes: int = 2) -> DataFrame:
     """Reads written sequences from slot ``first`` on: ``slot``, ``shard``, ``offset`` in its file and ``tokens``."""
-    stride = 2 * length + 1
+    stride = token_bytes * length + 1
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, data in zip(batch.column("shard").to_pylist(), batch.column("content")):
-                raw = data.as_buffer()
-                begin = max(0, first - shard * per_shard)
-                at = np.arange(begin, raw.size // stride) * stride
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shard * per_shard + at // stride), pa.array(np.full(at.size, shard, np.int32)), pa.array(at),
-                     pa.array([raw.slice(a, stride - 1).to_pybytes() for a in at.tolist()], pa.binary())],
-                    ["slot", "shard", "offset", "tokens"])
-
-    files = spark.read.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary, shard int")
-    return (files.load(path).where(F.col("shard") >= first // per_shard).select("shard", "content")
+                raw = np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, stride)[:, :-1]
+                for begin in range(max(0, first - shard * per_shard), len(raw), READ_RECORDS):
+                    some = raw[begin:begin + READ_RECORDS]
+                    nth = np.arange(begin, begin + len(some))
+                    tokens = pa.FixedSizeBinaryArray.from_buffers(
+                        pa.binary(stride - 1), len(some), [None, pa.py_buffer(np.ascontiguousarray(some))])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(shard * per_shard + nth), pa.array(np.full(nth.size, shard, np.int32)),
+                         pa.array(nth * stride), tokens.cast(pa.binary())], ["slot", "shard", "offset", "tokens"])
+
+    files = spark.read.format("binaryFile").load(path)
+    if "shard" not in files.columns:  # nothing was written
+        files = files.withColumn("shard", F.lit(None).cast("int"))
+    return (files.where(F.col("shard") >= first // per_shard).select("shard", "content")
             .mapInArrow(unpack, "slot long, shard int, offset long, tokens binary"))
 
 
 def write_training_order(spark: SparkSession, data_dir: str, key: int = 20_240_229) -> DataFrame:
     """Write all documents as token sequences in training order; report what each written record holds."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    sequences = stored(token_sequences(docs, tokenizer_file("word_bpe_49k.json")), "sequences")
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    sequences = stored(token_sequences(docs, tokenizer), "sequences")
     placed, size = with_slots(sequences, key)
     path = new_run_dir(spark, "training_order")
     write_shards(placed, size, path)
-    found = read_shards(spark, path).select("slot", "shard", "offset", F.crc32("tokens").alias("tokens_crc32"))
+    found = read_shards(spark, path, token_bytes=id_type(tokenizer).itemsize).select("slot", "shard", "offset", F.crc32("tokens").alias("tokens_crc32"))
     held = with_slots(sequences.select("part", "nth", "n_tokens", "doc_ids"), key)[0]
     return found.join(held.select("slot", "n_tokens", "doc_ids"), "slot")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reachkit.llm.packing import best_fit_plan, pack, pack_documents, packed_documents, token_pieces
-from reachkit.llm.tokens import encode, tokenizer_file
+from reachkit.llm.tokens import encode, pieces, tokenizer_file
 
 VOCABULARY = tokenizer_file("word_bpe_49k.json")
 
@@ -70,3 +70,11 @@ def test_sequences_are_full_and_gapless(spark, sf001):
         F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"), F.countDistinct("offset").alias("o"), F.count("*").alias("c")).collect()
     assert all(r.n == r.end <= 2048 and r.o == r.c for r in rows)
     assert len(rows) <= -(-sum(r.n for r in rows) // 2048) + 1
+
+
+def test_long_texts_are_encoded_piece_by_piece():
+    text = "It's a <|endoftext|> test, of\tÉtude 42!! " * 50 + "x" * 500 + " end"
+    vocabulary = open(VOCABULARY).read()
+    want = encode(pa.array([text]), vocabulary)[0].tolist()
+    assert all(encode(pa.array([text]), vocabulary, most)[0].tolist() == want for most in (1, 7, 100, 1999))
+    assert b"".join(pieces(text.encode(), 40)) == text.encode() and len(pieces(text.encode(), 40)) > 20

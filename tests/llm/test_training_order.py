@@ -32,3 +32,9 @@ def test_report(spark, odd):
     rows = write_training_order(spark, odd).collect()
     assert len({d for r in rows for d in r.doc_ids}) == 1000
     assert all(r.offset == r.slot % 4096 * 4097 for r in rows)
+
+
+def test_no_documents(spark, odd, scratch):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").where("false")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    assert write_training_order(spark, scratch).count() == 0
