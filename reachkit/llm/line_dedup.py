@@ -1,44 +1,60 @@
 """Line de-duplication: passages that occur more than once in the corpus are removed.
 
-A passage is any two or more neighbouring lines with words, or a single long line. It is found by windows: each
-long line, and each two neighbouring lines of which one is short. A longer passage is the union of its windows,
-so it is found whole, wherever it stands and whatever lines are around it.
+A passage is a run of lines with enough letters in it, so short lines that many texts share, as in code, menus or
+dialogue, stay. It is found by windows: from each line on, and from each line back, the fewest lines that hold
+enough letters. A longer passage is the union of its windows, so it is found whole, wherever it stands and whatever
+lines are around it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
-#: A line with so many letters, about ten words, is a passage by itself; letters also count where no spaces part words.
-LONG_LINE_LETTERS = 50
-_LONG = rf"^(?:[^\p{{L}}]*+\p{{L}}){{{LONG_LINE_LETTERS}}}"
+#: Letters that a passage has at least, about ten words; letters also count where no spaces part words.
+PASSAGE_LETTERS = 50
+#: Lines within which a passage has so many letters.
+WINDOW_LINES = 8
+
+
+def _reach(letters: Column) -> Column:
+    """How many of the first elements it takes to get enough letters; 0 where they are too few."""
+    found = F.aggregate(letters, F.struct(F.lit(0).alias("n"), F.lit(0).alias("lines")), lambda s, x: F.when(
+        s["n"] < PASSAGE_LETTERS, F.struct((s["n"] + x).alias("n"), (s["lines"] + 1).alias("lines"))).otherwise(s))
+    return F.when(found["n"] >= PASSAGE_LETTERS, found["lines"]).otherwise(0)
 
 
 def _windows(docs: DataFrame, doc: str, text: str) -> DataFrame:
     """One row for each window: ``_at`` and ``_size``, the lines that go with it, and ``_key``, a digest of its text.
 
-    Blank lines go with the line before them, those at the start of a text with the first line. Between the two
-    lines of a window they are part of its text.
+    Blank lines go with the line before them, those at the start of a text with the first line. Between the lines
+    of a window they are part of its text.
     """
     rows = docs.select(F.col(doc).alias("_doc"), F.xxhash64(text).alias("_version"), F.split(text, "\n").alias("_lines"))
     rows = (rows.withColumn("_marks", F.transform("_lines", lambda s: F.sha2(s, 256)))
             .withColumn("_full", F.filter(F.transform("_lines", lambda s, i: F.when(F.trim(s, F.lit(WHITE_SPACE)) != "", i)),
                                           lambda i: i.isNotNull()))
-            .withColumn("_long", F.transform("_full", lambda i: F.get("_lines", i).rlike(_LONG))))
-
-    def window(at, k, lines: int, wanted):
+            .withColumn("_letters", F.transform("_full", lambda i: F.regexp_count(F.get("_lines", i), F.lit(r"\p{L}")))))
+
+    def both_ways(_, k: Column) -> Column:
+        """Windows from line ``k`` on and back, each as ``16 * its first line + its lines``."""
+        on = _reach(F.slice("_letters", k + 1, WINDOW_LINES))
+        first = F.greatest(k - (WINDOW_LINES - 1), F.lit(0))
+        back = _reach(F.reverse(F.slice("_letters", first + 1, k - first + 1)))
+        return F.array(F.when(on > 0, k * 16 + on), F.when(back > 0, (k - back + 1) * 16 + back))
+
+    def window(code: Column) -> Column:
+        k, lines = F.floor(code / 16).cast("int"), code % 16
+        at = F.get("_full", k)
         start = F.when(k == 0, 0).otherwise(at)
-        marks = F.slice("_marks", at + 1, F.get("_full", k + (lines - 1)) - at + 1)
+        marks = F.slice("_marks", at + 1, F.get("_full", k + lines - 1) - at + 1)
         return F.struct(start.alias("_at"), (F.coalesce(F.get("_full", k + lines), F.size("_lines")) - start).alias("_size"),
-                        F.when(wanted, F.unhex(F.sha2(F.array_join(marks, ""), 256))).alias("_key"))
+                        F.unhex(F.sha2(F.array_join(marks, ""), 256)).alias("_key"))
 
-    found = F.flatten(F.transform("_full", lambda at, k: F.array(
-        window(at, k, 1, F.get("_long", k)), window(at, k, 2, ~(F.get("_long", k) & F.get("_long", k + 1))))))
+    found = F.array_distinct(F.array_compact(F.flatten(F.transform("_full", both_ways))))
     # The outer form, as Spark would filter on the windows below their steps and digest each text once more.
-    rows = rows.select("_doc", "_version", F.inline_outer(F.filter(found, lambda w: w["_key"].isNotNull())))
-    return rows.where("_key is not null")
+    return rows.select("_doc", "_version", F.inline_outer(F.transform(found, window))).where("_key is not null")
 
 
 def repeated_passages(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
@@ -57,8 +73,8 @@ def repeated_passages(docs: DataFrame, doc: str = "doc_id", text: str = "text")
 def remove_repeated_passages(docs: DataFrame, doc: str = "doc_id", text: str = "text", count: str | None = None) -> DataFrame:
     """Removes passages that occur earlier in the corpus or in the same text; keeps every row and its columns.
 
-    The first occurrence of every line stays. A document whose passages are all repeats ends up with an empty
-    text. Null and empty texts stay as they are, and so do short lines repeated without a neighbour. Repeated
+    The first occurrence of every passage stays. A document whose passages are all repeats ends up with an empty
+    text. Null and empty texts stay as they are, and so do repeated lines with few letters around them. Repeated
     rows (same id and text) count as one document. ``count`` names an added column with the number of lines removed.
     """
     repeats = repeated_passages(docs, doc, text)

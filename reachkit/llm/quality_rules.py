@@ -21,17 +21,20 @@ _ALL_WORDS = f"(n_words + n_unspaced / {UNSPACED_WORD})"
 
 #: Rules by name, in the order of their bits; each is true for a document that fails it.
 RULES = {
-    "too_few_words": f"{_ALL_WORDS} < 50",
+    "too_few_words": "n_words < 50",
     "repeated_words": "100 * n_repeat_words > 50 * n_words",
     "too_many_words": "n_words > 100000",
     "word_length": "word_chars < 2 * n_words or word_chars - n_unspaced > 15 * n_words",
     "symbols": f"2 * n_symbols > {_ALL_WORDS}",
     "repeated_lines": "2 * n_dup_lines > n_lines",
+    "too_short": f"{_ALL_WORDS} < 50",
 }
 BASE = ("too_few_words", "repeated_words")
+_SHAPE = ("repeated_words", "word_length", "symbols", "repeated_lines")
 #: Versions of the policy: the rules that reject a document. Length alone rejects none, as books are long;
-#: ``too_many_words`` is only recorded.
-POLICIES = {1: BASE, 2: (*BASE, "word_length", "symbols", "repeated_lines")}
+#: ``too_many_words`` is only recorded. The third also keeps texts in scripts without spaces between words.
+POLICIES = {1: BASE, 2: ("too_few_words", *_SHAPE), 3: ("too_short", *_SHAPE)}
+SPACED = 2
 LATEST = max(POLICIES)
 
 
@@ -120,8 +123,8 @@ def passing(docs: DataFrame, policy: int = LATEST, text: str = "text") -> DataFr
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure all documents and say which the latest policy keeps."""
+    """Measure all documents and say which to keep, counting words by white space alone."""
     entries = ledger(spark.read.parquet(f"{data_dir}/documents.parquet"))
     return entries.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           (F.col("failed").bitwiseAND(F.lit(mask(BASE))) != 0).alias("base_failed"),
-                          kept().alias("kept"), "failed", "n_lines")
+                          kept(SPACED).alias("kept"), "failed", "n_lines")

@@ -26,16 +26,18 @@ def plain(docs):
     for doc, text in docs:
         lines = (text or "").split("\n")
         full = [i for i, s in enumerate(lines) if s.strip(" \t\n\x0b\f\r")]
-        long = [sum(c.isalpha() for c in lines[i]) >= 50 for i in full]
+        letters = [sum(c.isalpha() for c in lines[i]) for i in full]
+        spans = set()
+        for k in range(len(full)):
+            ends = [e for e in range(k, min(k + 8, len(full))) if sum(letters[k:e + 1]) >= 50]
+            begins = [s for s in range(k, max(k - 8, -1), -1) if sum(letters[s:k + 1]) >= 50]
+            spans |= {(k, e) for e in ends[:1]} | {(s, k) for s in begins[:1]}
         gone = set()
-        for k, at in enumerate(full):
-            for n in (1, 2):
-                if k + n > len(full) or n == 1 and not long[k]:
-                    continue
-                window = tuple(lines[at:full[k + n - 1] + 1])
-                if window in seen:
-                    gone |= set(range(at if k else 0, full[k + n] if k + n < len(full) else len(lines)))
-                seen.add(window)
+        for k, e in sorted(spans):
+            window = tuple(lines[full[k]:full[e] + 1])
+            if window in seen:
+                gone |= set(range(full[k] if k else 0, full[e + 1] if e + 1 < len(full) else len(lines)))
+            seen.add(window)
         left[doc] = [s for i, s in enumerate(lines) if i not in gone]
     return left
 
@@ -67,14 +69,20 @@ def test_short_passages_are_removed_whole(spark):
                 before, after = line(), line()
                 want[len(docs)] = f"{before}\n{after}" if copy else f"{before}\n{passage}\n{after}"
                 docs.append((len(docs), f"{before}\n{passage}\n{after}"))
-    menu = "Home\nNews\nAbout us"
-    for k in range(3):
-        want[len(docs)] = f"{menu}\npage {k}" if k == 0 else f"page {k}"
-        docs.append((len(docs), f"{menu}\npage {k}"))
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     assert {r.doc_id: r.text for r in remove_repeated_passages(frame).collect()} == want
 
 
+def test_short_lines_that_texts_share_stay(spark):
+    # Code and dialogue made up for the test.
+    texts = ["def root(r):\n    if r < 0:\n        return None\n    return r ** 0.5",
+             "def half(r):\n    if r < 0:\n        return None\n    return r / 2",
+             "Are you coming?\nYes.\nNo.\nPerhaps later.", "Did it rain?\nYes.\nNo.\nWho can say?",
+             "Home\nNews\nAbout us\nWeather", "Home\nNews\nAbout us\nSports", "1\n2\n3\n4\n5", "1\n2\n3\n4\n5"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_passages(docs).collect()} == dict(enumerate(texts))
+
+
 def test_repeated_rows_and_null_ids(spark):
     text = "\n".join(f"line {i} of a passage" for i in range(30))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text), (2, "other\ntext")], "doc_id long, text string")

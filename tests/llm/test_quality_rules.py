@@ -47,7 +47,7 @@ def test_policies_and_ablation(spark, odd):
         others = mask(POLICIES[2]) & ~mask((rule,))
         failing = [r.failed for r in rows if r.failed & mask((rule,))]
         assert costs[rule] == (len(failing), sum(f & others == 0 for f in failing))
-    left = passing(docs)
+    left = passing(docs, 2)
     assert left.columns == docs.columns and left.count() == sum(r.two for r in rows)
     assert passing(docs.limit(0)).count() == 0
 
@@ -64,3 +64,12 @@ def test_long_texts_and_unspaced_scripts_pass(spark):
     assert {r.doc_id for r in passing(docs).collect()} == {0, 1, 2, 3}
     failed = {r.doc_id: r.failed for r in ledger(docs).collect()}
     assert failed[0] == mask(("too_many_words",)) and failed[4] == mask(("word_length",))
+
+
+def test_report_counts_words_by_white_space_alone(spark, scratch):
+    chinese = "".join(chr(0x4E00 + k * 7 % 3000) for k in range(400))
+    text = " ".join(chinese[k:k + 20] for k in range(0, 400, 20))
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    row = quality_report(spark, scratch).first()
+    assert (row.n_words, row.base_failed, row.kept) == (20, True, False)
+    assert passing(spark.read.parquet(f"{scratch}/documents.parquet")).count() == 1
