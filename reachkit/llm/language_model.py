@@ -67,6 +67,8 @@ def _coded(texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray, np.ndarray
     if len(texts) == 1 and texts[0].is_valid:
         parts = [pa.array([part.decode()]) for part in pieces(texts[0].as_buffer().to_pybytes(), BLOCK_BYTES)]
     words = [split_words(part, _TABLE) for part in parts]
+    if not any(len(w.values) for w in words):
+        return pa.array([], pa.large_binary()), np.empty(0, np.int32), words[0].first
     coded = pa.chunked_array([w.values for w in words], pa.large_binary()).dictionary_encode().unify_dictionaries().combine_chunks()
     return coded.dictionary, coded.indices.to_numpy(), words[0].first if len(parts) == 1 else np.array([0, len(coded)])
 
