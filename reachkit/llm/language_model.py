@@ -32,7 +32,7 @@ BLOCK_BYTES = 4 << 20
 #: Words that one run holds.
 RUN = 64
 #: Runs worked on at once.
-RUNS_AT_ONCE = 4096
+RUNS_AT_ONCE = 1024
 #: Training words that the plain frequencies weigh in every state.
 PRIOR = 100.0
 #: Runs drawn to find a starting point, and passes over them; the passes after that read all training texts.
@@ -111,7 +111,7 @@ def word_counts(blocks: DataFrame) -> DataFrame:
     # A word has one row in a block at most, so even the commonest one has a small share of the rows.
     same = Window.partitionBy("word")
     return words.select("block", "at", "class", F.sum("uses").over(same).alias("n"),
-                        (F.row_number().over(same.orderBy("block")) == 1).alias("first"))
+                        (F.min("block").over(same) == F.col("block")).alias("first"))
 
 
 def _runs(size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,16 +123,21 @@ def _runs(size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begin, np.minimum(RUN, np.repeat(size, many) - nth * RUN), first
 
 
-def _products(kinds: np.ndarray, begin: np.ndarray, size: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """The scaled product of each run's step matrices, and the logarithm of what it was divided by."""
-    out, scale = np.empty((size.size, STATES, STATES)), np.zeros(size.size)
+def _products(kinds: np.ndarray, begin: np.ndarray, size: np.ndarray, model: Model, exact: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """The scaled product of each run's step matrices, and the logarithm of what it was divided by.
+
+    Single precision is enough for expected counts.
+    """
+    number = np.float64 if exact else np.float32
+    move, factor = model.move.astype(number), model.factor.astype(number)
+    out, scale = np.empty((size.size, STATES, STATES), number), np.zeros(size.size)
     order = np.argsort(-size, kind="stable")
     for some in np.array_split(order, -(-order.size // RUNS_AT_ONCE) or 1):
-        product, divided = np.tile(np.eye(STATES), (some.size, 1, 1)), np.zeros(some.size)
+        product, divided = np.tile(np.eye(STATES, dtype=number), (some.size, 1, 1)), np.zeros(some.size)
         for step in range(size[some[0]] if some.size else 0):
             n = np.searchsorted(-size[some], -step, side="left")
-            now = (product[:n].reshape(-1, STATES) @ model.move).reshape(n, STATES, STATES)
-            now *= model.factor[kinds[begin[some[:n]] + step]][:, None, :]
+            now = (product[:n].reshape(-1, STATES) @ move).reshape(n, STATES, STATES)
+            now *= factor[kinds[begin[some[:n]] + step]][:, None, :]
             if step % 8 == 7:
                 most = now.max((1, 2))
                 now /= most[:, None, None]
@@ -176,7 +181,7 @@ class Counts(NamedTuple):
 def expected(kinds: np.ndarray, size: np.ndarray, model: Model) -> Counts:
     """Baum-Welch counts over whole texts; ``size`` has the words of each."""
     begin, length, first = _runs(size)
-    products, scale = _products(kinds, begin, length, model)
+    products, scale = _products(kinds, begin, length, model, exact=False)
     before, _ = _chained(products, scale, first, model)
     after = np.ones_like(before)  # what follows each run says about the state at its end
     many = np.diff(first)
