@@ -29,6 +29,8 @@ STATES = 8
 CLASSES = 1 << 14
 #: Texts that share one list of distinct words: bytes at most, unless a single text is longer.
 BLOCK_BYTES = 4 << 20
+#: Bytes of text split into words at once.
+SPLIT_BYTES = 1 << 20
 #: Words that one run holds.
 RUN = 64
 #: Runs worked on at once.
@@ -63,14 +65,17 @@ def classes_of(words: pa.LargeBinaryArray) -> np.ndarray:
 
 def _coded(texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray, np.ndarray]:
     """Distinct words, the index of the word at each place, and the place where each text begins."""
-    parts = [texts]
     if len(texts) == 1 and texts[0].is_valid:
-        parts = [pa.array([part.decode()]) for part in pieces(texts[0].as_buffer().to_pybytes(), BLOCK_BYTES)]
+        parts = [pa.array([part.decode()]) for part in pieces(texts[0].as_buffer().to_pybytes(), SPLIT_BYTES)]
+    else:
+        parts = [some.column(0) for some in slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text", SPLIT_BYTES)]
     words = [split_words(part, _TABLE) for part in parts]
-    if not any(len(w.values) for w in words):
-        return pa.array([], pa.large_binary()), np.empty(0, np.int32), words[0].first
+    size = np.concatenate([np.diff(w.first) for w in words])
+    first = np.append(0, np.cumsum(size if len(texts) > 1 else size.sum()))
+    if not first[-1]:
+        return pa.array([], pa.large_binary()), np.empty(0, np.int32), first
     coded = pa.chunked_array([w.values for w in words], pa.large_binary()).dictionary_encode().unify_dictionaries().combine_chunks()
-    return coded.dictionary, coded.indices.to_numpy(), words[0].first if len(parts) == 1 else np.array([0, len(coded)])
+    return coded.dictionary, coded.indices.to_numpy(), first
 
 
 def word_blocks(docs: DataFrame, train: Column, doc: str = "doc_id", text: str = "text") -> DataFrame:
@@ -123,21 +128,17 @@ def _runs(size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begin, np.minimum(RUN, np.repeat(size, many) - nth * RUN), first
 
 
-def _products(kinds: np.ndarray, begin: np.ndarray, size: np.ndarray, model: Model, exact: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """The scaled product of each run's step matrices, and the logarithm of what it was divided by.
-
-    Single precision is enough for expected counts.
-    """
-    number = np.float64 if exact else np.float32
-    move, factor = model.move.astype(number), model.factor.astype(number)
+def _products(kinds: np.ndarray, begin: np.ndarray, size: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """The scaled product of each run's step matrices, and the logarithm of what it was divided by."""
+    number = model.move.dtype
     out, scale = np.empty((size.size, STATES, STATES), number), np.zeros(size.size)
     order = np.argsort(-size, kind="stable")
     for some in np.array_split(order, -(-order.size // RUNS_AT_ONCE) or 1):
         product, divided = np.tile(np.eye(STATES, dtype=number), (some.size, 1, 1)), np.zeros(some.size)
         for step in range(size[some[0]] if some.size else 0):
             n = np.searchsorted(-size[some], -step, side="left")
-            now = (product[:n].reshape(-1, STATES) @ move).reshape(n, STATES, STATES)
-            now *= factor[kinds[begin[some[:n]] + step]][:, None, :]
+            now = (product[:n].reshape(-1, STATES) @ model.move).reshape(n, STATES, STATES)
+            now *= model.factor[kinds[begin[some[:n]] + step]][:, None, :]
             if step % 8 == 7:
                 most = now.max((1, 2))
                 now /= most[:, None, None]
@@ -149,7 +150,7 @@ def _products(kinds: np.ndarray, begin: np.ndarray, size: np.ndarray, model: Mod
 
 def _chained(products: np.ndarray, scale: np.ndarray, first: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """State chances before each run, and the logarithm of each text's likelihood."""
-    before, total = np.empty((scale.size, STATES)), np.zeros(first.size - 1)
+    before, total = np.empty((scale.size, STATES), model.move.dtype), np.zeros(first.size - 1)
     many = np.diff(first)
     order = np.argsort(-many, kind="stable")
     now = np.tile(model.start, (order.size, 1))
@@ -181,7 +182,8 @@ class Counts(NamedTuple):
 def expected(kinds: np.ndarray, size: np.ndarray, model: Model) -> Counts:
     """Baum-Welch counts over whole texts; ``size`` has the words of each."""
     begin, length, first = _runs(size)
-    products, scale = _products(kinds, begin, length, model, exact=False)
+    model = Model(*[part.astype(np.float32) for part in model])  # precise enough for counts
+    products, scale = _products(kinds, begin, length, model)
     before, _ = _chained(products, scale, first, model)
     after = np.ones_like(before)  # what follows each run says about the state at its end
     many = np.diff(first)

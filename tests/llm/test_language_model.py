@@ -94,7 +94,7 @@ def test_long_texts_are_split_piece_by_piece(spark, monkeypatch):
     text = "some words of a long text " * 400
     import pyarrow as pa
     whole = lm._coded(pa.array([text]))
-    monkeypatch.setattr(lm, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(lm, "SPLIT_BYTES", 100)
     cut = lm._coded(pa.array([text]))
     assert whole[0].take(pa.array(whole[1])).to_pylist() == cut[0].take(pa.array(cut[1])).to_pylist()
     assert whole[2].tolist() == cut[2].tolist()
