@@ -32,7 +32,8 @@ REPORT_WRITE_TASKS = 64
 
 def _records(views: DataFrame) -> DataFrame:
     preds = standard_audiences()
-    wide = views.groupBy(utc_hour("arrival_ts").alias("batch_hour")).agg(
+    # Anonymous rows count nowhere, whatever their labels.
+    wide = views.where(F.col("user_id").isNotNull()).groupBy(utc_hour("arrival_ts").alias("batch_hour")).agg(
         *[F.count_if(p).alias(f"r_{n}") for n, p in preds.items()])
     rows = F.array(*[F.struct(F.lit(n).alias("segment"), F.col(f"r_{n}").alias("records")) for n in preds])
     return wide.select("batch_hour", F.inline(rows))

@@ -281,8 +281,8 @@ def returning_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 REACH_FREQUENCY_BY_SEGMENT_SQL = """
 WITH a AS (
   SELECT 'all' AS audience, user_id, view_id FROM site_views WHERE user_id IS NOT NULL
-  UNION ALL SELECT 'male', user_id, view_id FROM site_views WHERE user_seg = 'M'
-  UNION ALL SELECT 'age_18_34', user_id, view_id FROM site_views WHERE age_id = '18-34'
+  UNION ALL SELECT 'male', user_id, view_id FROM site_views WHERE user_id IS NOT NULL AND user_seg = 'M'
+  UNION ALL SELECT 'age_18_34', user_id, view_id FROM site_views WHERE user_id IS NOT NULL AND age_id = '18-34'
 ),
 n AS (SELECT * FROM (VALUES ('all'), ('male'), ('age_18_34')) t(audience)),
 g AS (SELECT audience, count(DISTINCT user_id) AS users, count(DISTINCT view_id) AS views FROM a GROUP BY 1)
@@ -296,8 +296,8 @@ def reach_frequency_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per audience over the whole span: distinct users, distinct views of qualifying rows, views per user."""
     views = read_table(spark, data_dir, "site_views").select("view_id", "user_id", "user_seg", "age_id")
     preds = standard_audiences()
-    tagged = views.withColumn("audience", F.explode(matching_names(preds)))
-    # A view id belongs to one user (or to no user), so distinct views per (audience, user) add up.
+    tagged = views.withColumn("audience", F.explode(matching_names(preds, "user_id")))
+    # A view id belongs to one user, so distinct views per (audience, user) add up.
     per_user = tagged.groupBy("audience", "user_id").agg(F.count_distinct("view_id").alias("v"))
     g = per_user.groupBy("audience").agg(F.count("user_id").alias("users"), F.sum("v").alias("views"))
     names = views.sparkSession.createDataFrame([(n,) for n in AUDIENCES], "audience string")

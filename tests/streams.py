@@ -1,6 +1,6 @@
 """Helpers that land small message files for stream tests, one file per micro-batch.
 
-The lines are made up for the tests: demographics follow the id, as in the example feeds.
+The users and their lines are made up for the tests.
 """
 
 import datetime
@@ -9,7 +9,9 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-AGES = ["12-17", "18-34", "35-49", "50-64", "65+"]
+#: Gender and age label of a user by the last digit of the id; some have none or a misspelt one.
+LABELS = {"0": ("M", "18-34"), "1": ("F", "50-64"), "2": ("M", "65+"), "3": ("", ""), "4": ("F", "18-34"),
+          "5": ("M", "18-34"), "6": ("m", "35-49"), "7": ("F", "12-17"), "8": ("M", ""), "9": ("", "18-34")}
 SCHEMA = pa.schema([
     ("topic", pa.string()), ("bus_partition", pa.int32()), ("bus_offset", pa.int64()),
     ("arrival_ts", pa.timestamp("us", tz="UTC")), ("msg_key", pa.binary()), ("value", pa.binary()),
@@ -18,8 +20,16 @@ _clock = [1_700_000_000]
 
 
 def line_for(uid: int) -> bytes:
-    """A site-view line whose demographics follow the id: gender by id mod 2, age band by id mod 5."""
-    return f"1;{uid};{AGES[uid % 5]};{'MF'[uid % 2]};time".encode()
+    gender, age = LABELS[str(uid)[-1]]
+    return f"77;{uid};{age};{gender};2026-03-01T00:00:00Z".encode()
+
+
+def audiences_of(ids) -> dict[str, set[int]]:
+    """The users of each audience among ``ids``, by the label table."""
+    users = set(ids)
+    male = {u for u in users if LABELS[str(u)[-1]][0] == "M"}
+    young = {u for u in users if LABELS[str(u)[-1]][1] == "18-34"}
+    return {"all": users, "male": male, "age_18_34": young, "male&age_18_34": male & young}
 
 
 def write_batch(folder: str, name: str, rows: list[tuple]) -> str:

@@ -130,19 +130,17 @@ def test_md5_rule_matches_a_hand_computed_position(spark):
     assert pos == int(digest[:15], 16) % 2048
 
 
-def test_generated_user_table_hits(spark):
-    # Made-up user table of 1,000,000 ids whose labels follow the id: male when id mod 2 = 0,
-    # aged 18-34 when id mod 5 = 1. With 5 hashes and 7,298,441 bits the xxhash64 rule gives
-    # these exact hit counts when every id is probed.
-    ids = spark.range(0, 1_000_000).select(F.col("id").alias("user_id"))
-    members = ids.select("user_id", F.explode(F.array(
-        F.when(F.col("user_id") % 2 == 0, F.lit("male")),
-        F.when(F.col("user_id") % 5 == 1, F.lit("age_18_34")))).alias("segment")).where("segment IS NOT NULL")
-    specs = spark.createDataFrame([("male", 5, 7_298_441, XXHASH64), ("age_18_34", 5, 7_298_441, XXHASH64)], SPEC_SCHEMA)
-    words = bloom.build(members, specs)
-    probes = ids.select("user_id", F.explode(F.array(F.lit("male"), F.lit("age_18_34"))).alias("segment"))
+def test_false_positives_match_theory(spark):
+    # Made-up members: a third and an eleventh of 600,000 ids, chosen by their hashes.
+    ids = spark.range(0, 600_000).select(F.col("id").alias("user_id"), F.pmod(F.xxhash64("id"), F.lit(33)).alias("h"))
+    shares = {"wide": F.col("h") < 11, "narrow": F.col("h") >= 30}
+    members = ids.select("user_id", F.explode(F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in shares.items()]))).alias("segment"))
+    words = bloom.build(members, spark.createDataFrame([(n, 5, 1_200_007, XXHASH64) for n in shares], SPEC_SCHEMA))
+    probes = ids.select("user_id", F.explode(F.array(*map(F.lit, shares))).alias("segment"))
     hits = {r.segment: r["count"] for r in bloom.probe(probes, words).where("reported").groupBy("segment").count().collect()}
-    assert hits == {"male": 501_044, "age_18_34": 200_027}
+    for segment, n in {r.segment: r["count"] for r in members.groupBy("segment").count().collect()}.items():
+        expected = (600_000 - n) * (1 - math.exp(-5 * n / 1_200_007)) ** 5
+        assert abs(hits[segment] - n - expected) <= 5 * math.sqrt(expected) + 2
 
 
 def test_distributed_probe_matches_sql_positions(spark, sf001):

@@ -15,8 +15,8 @@ firsts AS (
   FROM v WHERE user_id IS NOT NULL GROUP BY user_id
 ),
 per AS (
-  SELECT h, count(*) FILTER (WHERE user_id IS NOT NULL) AS r_all, count(*) FILTER (WHERE m) AS r_m,
-         count(*) FILTER (WHERE y) AS r_y, count(DISTINCT user_id) AS u_all,
+  SELECT h, count(*) FILTER (WHERE user_id IS NOT NULL) AS r_all, count(*) FILTER (WHERE m AND user_id IS NOT NULL) AS r_m,
+         count(*) FILTER (WHERE y AND user_id IS NOT NULL) AS r_y, count(DISTINCT user_id) AS u_all,
          count(DISTINCT CASE WHEN m THEN user_id END) AS u_m, count(DISTINCT CASE WHEN y THEN user_id END) AS u_y
   FROM v GROUP BY h
 )

@@ -1,6 +1,8 @@
 """Streaming jobs on small landed batches: per-batch reports, empty batches, restarts and replays."""
 
 import datetime
+import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,90 +13,206 @@ from reachkit.sources.tables import VIEW_LINES
 from reachkit.streaming import jobs, reach
 from tests.conftest import duck_for
 from tests.frames import assert_same_rows
-from tests.streams import line_for, view_rows, write_batch
+from tests.streams import audiences_of, line_for, view_rows, write_batch
 
 T0 = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
 
-# Made-up batch sequence: ids per batch, then the expected records, this-batch and overall triples, and overlap.
-SEQUENCE = [
-    (list(range(0, 100)), 100, (100, 50, 20), (100, 50, 20), 10),
-    (list(range(50, 150)), 100, (100, 50, 20), (150, 75, 30), 15),
-    ([], 0, (0, 0, 0), (150, 75, 30), 15),
-    ([5, 5, 7, 155], 4, (3, 0, 0), (151, 75, 30), 15),
-]
-AFTER_RESTART = (list(range(140, 200)), 60, (60, 30, 12), (200, 100, 40), 20)
+METHODS = [{"approx": True}, {"approx": False, "exact": True}, {"approx": True, "exact": True}]
+# Made-up users of each batch, and those of a batch after a restart.
+SEQUENCE = [list(range(0, 100)), list(range(50, 150)), [], [5, 5, 7, 155]]
+AFTER_RESTART = list(range(140, 200))
 
 
-def run(spark, src, base, method):
+def run(spark, src, base, **methods):
     stream = landed_messages(spark, src, streaming=True, max_files_per_trigger=1)
-    reach.start_reach(spark, stream, base, method)
+    return reach.start_reach(spark, stream, base, **methods)
 
 
-def check_report(spark, base, expected):
-    rep = {(r.batch_id, r.audience): r for r in reach.read_report(spark, base).collect()}
-    for batch_id, (_, records, this, overall, both) in enumerate(expected):
-        for i, aud in enumerate(["all", "male", "age_18_34"]):
-            r = rep[(batch_id, aud)]
-            assert (r.users_batch, r.users_overall) == (this[i], overall[i]), (batch_id, aud, r)
-        assert rep[(batch_id, "all")].records == records
-        assert rep[(batch_id, "male&age_18_34")].users_overall == both
-        assert rep[(batch_id, "male&age_18_34")].records is None
+def close(got, want, method, union):
+    return got == want if method == "exact" else abs(got - want) <= max(2, 0.05 * union)
 
 
-@pytest.mark.parametrize("method", ["approx", "exact"])
-def test_batch_sequence_with_empty_batch_and_restart(spark, scratch, method):
+def check_report(spark, base, batches, methods):
+    rep = {(r.method, r.batch_id, r.audience): r for r in reach.read_report(spark, base).collect()}
+    names = [m for m in ("approx", "exact") if methods.get(m)]
+    assert len(rep) == len(names) * len(batches) * 4
+    for method in names:
+        for k, ids in enumerate(batches):
+            now, so_far = audiences_of(ids), audiences_of(u for b in batches[:k + 1] for u in b)
+            for audience in now:
+                r = rep[(method, k, audience)]
+                assert close(r.users_overall, len(so_far[audience]), method, len(so_far["all"])), r
+                if audience == "male&age_18_34":
+                    assert r.records is None and r.users_batch is None
+                else:
+                    assert r.records == sum(u in now[audience] for u in ids)
+                    assert close(r.users_batch, len(now[audience]), method, len(now["all"])), r
+
+
+@pytest.mark.parametrize("methods", METHODS)
+def test_batch_sequence_with_empty_batch_and_restart(spark, scratch, methods):
     src, base = f"{scratch}/in", f"{scratch}/out"
-    offset = 0
-    for i, (ids, *_rest) in enumerate(SEQUENCE):
-        write_batch(src, f"b{i}", view_rows(ids, offset, T0 + datetime.timedelta(hours=i)))
-        offset += len(ids)
-    run(spark, src, base, method)
-    check_report(spark, base, SEQUENCE)
-    # Restart: a new file arrives, the job resumes from its checkpoint and state.
-    write_batch(src, "b4", view_rows(AFTER_RESTART[0], offset, T0 + datetime.timedelta(hours=4)))
-    run(spark, src, base, method)
-    check_report(spark, base, SEQUENCE + [AFTER_RESTART])
-    final = {r.audience: r for r in (reach.final_approx if method == "approx" else reach.final_exact)(
-        spark, base).collect()}
-    assert final["all"].users_overall == 200 and final["all"].records == 264
-    assert final["male&age_18_34"].users_overall == 20
-
-
-@pytest.mark.parametrize("method", ["approx", "exact"])
-def test_overlap_intersects_user_sets(spark, scratch, method):
+    for i, ids in enumerate(SEQUENCE):
+        write_batch(src, f"b{i}", view_rows(ids, 1000 * i, T0 + datetime.timedelta(hours=i)))
+    run(spark, src, base, **methods)
+    check_report(spark, base, SEQUENCE, methods)
+    # A new file arrives, and the job goes on from its checkpoint and state.
+    write_batch(src, "b4", view_rows(AFTER_RESTART, 9000, T0 + datetime.timedelta(hours=4)))
+    run(spark, src, base, **methods)
+    check_report(spark, base, [*SEQUENCE, AFTER_RESTART], methods)
+    final = {(r.method, r.audience): r for r in reach.totals(spark, base).collect()}
+    want = audiences_of(u for ids in [*SEQUENCE, AFTER_RESTART] for u in ids)
+    for (method, audience), r in final.items():
+        assert close(r.users_overall, len(want[audience]), method, 200)
+    assert {r.records for r in final.values() if r.audience == "all"} == {264}
+
+
+def test_audiences_meet_on_different_rows(spark, scratch):
     # Made-up user 42 is male on one view and 18-34 on another.
     src, base = f"{scratch}/in", f"{scratch}/out"
-    write_batch(src, "b0", [("site_views", 0, 0, T0, None, b"1;42;35-49;M;time")])
-    write_batch(src, "b1", [("site_views", 0, 1, T0, None, b"1;42;18-34;F;time")])
-    run(spark, src, base, method)
-    rep = {(r.batch_id, r.audience): r.users_overall for r in reach.read_report(spark, base).collect()}
-    assert [rep[(0, a)] for a in ["all", "male", "age_18_34", "male&age_18_34"]] == [1, 1, 0, 0]
-    assert [rep[(1, a)] for a in ["all", "male", "age_18_34", "male&age_18_34"]] == [1, 1, 1, 1]
-
-
-@pytest.mark.parametrize("method", ["approx", "exact"])
-def test_replayed_batch_changes_nothing(spark, scratch, method):
-    base = f"{scratch}/out"
-    paths = reach.ReachPaths(base)
-    handler = reach.reach_handler(spark, paths, method)
-    b0 = spark.createDataFrame(view_rows(list(range(0, 100)), 0, T0), VIEW_LINES)
-    b1 = spark.createDataFrame(view_rows(list(range(50, 150)), 100, T0), VIEW_LINES)
-    handler(b0, 0)
-    handler(b1, 1)
-    first = sorted(tuple(r) for r in reach.read_report(spark, base).drop("batch_time").collect())
-    handler(b1, 1)
-    handler(b1, 1)
-    again = sorted(tuple(r) for r in reach.read_report(spark, base).drop("batch_time").collect())
-    assert first == again
-
-
-def test_new_checkpoint_over_old_state_is_refused(spark, scratch):
+    for k, line in enumerate([b"1;42;35-49;M;time", b"1;42;18-34;F;time", b"1;42;18-34;M;time"]):
+        write_batch(src, f"b{k}", [("site_views", 0, k, T0, None, line)])
+    run(spark, src, base, approx=True, exact=True)
+    rep = {(r.method, r.batch_id, r.audience): r.users_overall for r in reach.read_report(spark, base).collect()}
+    for method in ("approx", "exact"):
+        assert [[rep[(method, k, a)] for a in ["all", "male", "age_18_34", "male&age_18_34"]] for k in range(3)] == [
+            [1, 1, 0, 0], [1, 1, 1, 1], [1, 1, 1, 1]]
+
+
+def test_exact_counts_ignore_the_clock(spark, scratch, monkeypatch):
+    # The second batch runs at an earlier time than the first, and repeats some of its users.
+    src, base = f"{scratch}/in", f"{scratch}/out"
+    write_batch(src, "b0", view_rows(list(range(0, 50)), 0, T0))
+    run(spark, src, base, approx=False, exact=True)
+    first = spark.read.parquet(f"{base}/recent").agg(F.max("batch_time")).first()[0]
+    write_batch(src, "b1", view_rows(list(range(30, 80)), 100, T0 - datetime.timedelta(days=1)))
+    earlier = F.lit(first - datetime.timedelta(seconds=20))
+    monkeypatch.setattr(F, "current_timestamp", lambda: earlier)
+    run(spark, src, base, approx=False, exact=True)
+    want = audiences_of(range(80))
+    assert {r.audience: r.users_overall for r in reach.totals(spark, base).collect()} == {a: len(u) for a, u in want.items()}
+
+
+@pytest.mark.parametrize("methods", METHODS)
+def test_a_stop_after_writing_changes_nothing(spark, scratch, monkeypatch, methods):
+    src, base = f"{scratch}/in", f"{scratch}/out"
+    for k in range(3):
+        write_batch(src, f"b{k}", view_rows(list(range(40 * k, 40 * k + 60)), 100 * k, T0))
+    counted = reach.count_batch
+
+    def stopped(spark, batch, batch_id, *rest):
+        counted(spark, batch, batch_id, *rest)
+        if batch_id == 1:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(reach, "count_batch", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        run(spark, src, base, **methods)
+    reach.compact(spark, base)  # also takes in the batch that will run again
+    monkeypatch.setattr(reach, "count_batch", counted)
+    run(spark, src, base, **methods)
+    check_report(spark, base, [list(range(40 * k, 40 * k + 60)) for k in range(3)], methods)
+    if methods["approx"]:
+        reach.compact(spark, base)
+        assert {r.audience: r.records for r in reach.daily_reach(spark, base).collect()}["all"] == 180
+
+
+def test_state_without_its_checkpoint_is_refused(spark, scratch):
     src, base = f"{scratch}/in", f"{scratch}/out"
     write_batch(src, "b0", view_rows([1, 2, 3], 0, T0))
-    run(spark, src, base, "approx")
-    other = f"{scratch}/other_checkpoint"
-    with pytest.raises(RuntimeError):
-        reach.check_pairing(spark, other, [reach.ReachPaths(base).state])
+    run(spark, src, base)
+    os.rename(f"{base}/checkpoint", f"{base}/elsewhere")
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        run(spark, src, base)
+
+
+def daily(spark, base):
+    return {(r.day, r.audience): (r.records, r.users_day, r.users_overall) for r in reach.daily_reach(spark, base).collect()}
+
+
+def test_compaction_keeps_totals_and_few_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(reach, "SLOTS", 4)
+    src, base = f"{scratch}/in", f"{scratch}/out"
+    batches = [list(range(10 * k, 10 * k + 30)) for k in range(11)]
+    for k, ids in enumerate(batches):  # each batch spans midnight
+        when = T0 + datetime.timedelta(days=k // 4 + 1, seconds=-15)
+        write_batch(src, f"b{k:02}", view_rows(ids, 100 * k, when))
+    run(spark, src, base)
+    assert reach.compact(spark, base) == 10
+    before = daily(spark, base)
+    days = {}
+    for k, ids in enumerate(batches):
+        for nth, user in enumerate(ids):
+            days.setdefault((T0 + datetime.timedelta(days=k // 4 + 1, seconds=nth - 15)).date(), []).append(user)
+    assert {d for d, _ in before} == set(days)
+    seen = []
+    for day in sorted(days):
+        seen += days[day]
+        today, so_far = audiences_of(days[day]), audiences_of(seen)
+        for audience in ("all", "male", "age_18_34"):
+            records, users, overall = before[(day, audience)]
+            assert records == sum(u in today[audience] for u in days[day])
+            assert abs(users - len(today[audience])) <= 2 and abs(overall - len(so_far[audience])) <= max(2, 0.05 * len(so_far[audience]))
+    assert reach.compact(spark, base) == 10 and daily(spark, base) == before
+    check_report(spark, base, batches, {"approx": True})
+    files = [f for folder, _, names in os.walk(base) if "checkpoint" not in folder for f in names if f.endswith(".parquet")]
+    assert len(files) <= 4 + 2 + 7
+    # A late batch for a merged day joins it in the next run, and the stream's totals go on.
+    write_batch(src, "b99", view_rows([900, 901], 5000, T0 + datetime.timedelta(days=1)))
+    run(spark, src, base)
+    assert daily(spark, base) == before
+    reach.compact(spark, base)
+    day = (T0 + datetime.timedelta(days=1)).date()
+    assert daily(spark, base)[(day, "all")][0] == before[(day, "all")][0] + 2
+    assert {r.audience: r.records for r in reach.totals(spark, base).collect()}["all"] == 332
+
+
+def test_a_stop_while_merging_loses_and_doubles_nothing(spark, scratch, monkeypatch):
+    src, base = f"{scratch}/in", f"{scratch}/out"
+    write_batch(src, "b0", view_rows(list(range(50)), 0, T0))
+    run(spark, src, base)
+    reach.compact(spark, base)
+    write_batch(src, "b1", view_rows(list(range(30, 70)), 100, T0))
+    run(spark, src, base)
+    with monkeypatch.context() as patch:
+        patch.setattr(F, "hll_union_agg", lambda *_: 1 / 0)  # stops after the report has been moved
+        with pytest.raises(ZeroDivisionError):
+            reach.compact(spark, base)
+    assert daily(spark, base)[(T0.date(), "all")][0] == 50
+    write_batch(src, "b2", view_rows([1], 200, T0))
+    run(spark, src, base)
+    reach.compact(spark, base)
+    assert daily(spark, base)[(T0.date(), "all")][0] == 91
+    check_report(spark, base, [list(range(50)), list(range(30, 70)), [1]], {"approx": True})
+
+
+def test_live_job_reports_idle_seconds_and_resumes(spark, scratch, capfd):
+    src, base = f"{scratch}/in", f"{scratch}/out"
+    write_batch(src, "b0", [*view_rows(list(range(30)), 0, T0), ("site_views", 0, 99, T0, None, b"bad")])
+
+    def until(batches):
+        job = jobs.start_live(spark, src, base, exact=True)
+        try:
+            for _ in range(120):
+                time.sleep(0.5)
+                if job.exception() is not None:
+                    raise job.exception()
+                if os.path.exists(f"{base}/recent/slot={batches - 1}/_SUCCESS"):
+                    break
+        finally:
+            job.stop()
+
+    until(3)
+    write_batch(src, "b1", view_rows(list(range(20, 50)), 100, T0))
+    done = reach.read_report(spark, base).agg(F.max("batch_id")).first()[0] + 1
+    until(done + 2)
+    report = {(r.method, r.batch_id): r for r in reach.read_report(spark, base).where("audience = 'all'").collect()}
+    last = max(k for _, k in report)
+    assert last >= 4 and all((m, k) in report for m in ("approx", "exact") for k in range(last + 1))
+    idle = [r for (m, _), r in report.items() if m == "exact" and r.records == 0]
+    assert idle and all(r.users_batch == 0 and r.users_overall in (30, 50) for r in idle)
+    assert report[("exact", last)].users_overall == 50 and sum(r.records for (m, _), r in report.items() if m == "approx") == 60
+    assert reach.read_quarantine(spark, base).count() == 1
 
 
 def split_view_lines(spark, data_dir, folder, parts=3):
@@ -166,13 +284,31 @@ def test_refreshed_filters_are_used_without_restart(spark, sf001, scratch):
     line = f"1;{newest}".encode()
     write_batch(src, "b0", [("site_ids", 0, 0, T0, None, line)])
     stream = landed_messages(spark, src, streaming=True, max_files_per_trigger=1)
-    jobs.start_refreshing_reach(spark, stream, base, store)
-    jobs.publish_filters(spark, profiles, store)
-    write_batch(src, "b1", [("site_ids", 0, 1, T0, None, line)])
-    jobs.start_refreshing_reach(spark, stream, base, store)
+    job = jobs.start_refreshing_reach(spark, stream, base, store, trigger={"processingTime": "0 seconds"}, wait=False)
+    try:
+        job.processAllAvailable()
+        # A version saved in part doesn't count.
+        spark.range(1).write.parquet(f"{store}/version=2/segment=male")
+        write_batch(src, "b1", [("site_ids", 0, 1, T0, None, line)])
+        job.processAllAvailable()
+        assert jobs.publish_filters(spark, profiles, store) == 2
+        write_batch(src, "b2", [("site_ids", 0, 2, T0, None, line)])
+        job.processAllAvailable()
+    finally:
+        job.stop()
     rep = {(r.batch_id, r.audience): r for r in jobs.refresh_report(spark, base).collect()}
-    assert rep[(0, "all")].filter_version == 1 and rep[(1, "all")].filter_version == 2
-    assert rep[(1, "male")].records == 1
+    assert [rep[(k, "all")].filter_version for k in range(3)] == [1, 1, 2]
+    assert [rep[(k, "male")].records for k in range(3)] == [0, 0, 1]
+
+
+def test_membership_by_table_and_by_filter(spark, sf001):
+    got = jobs.segment_reach_report_stream_bloom_exact(spark, sf001).toPandas().set_index("audience")
+    want = duck_for(sf001).execute(jobs.SEGMENT_REACH_SQL).df().set_index("audience")
+    assert len(got) == 4
+    for audience, row in want.iterrows():
+        assert got.loc[audience, "users_overall"] == row["users_overall"]
+        assert audience == "male&age_18_34" or got.loc[audience, "records"] == row["records"]
+        assert 0 <= got.loc[audience, "users_flagged"] - row["users_overall"] <= 4
 
 
 def test_totals_and_per_user_counts_resume(spark, sf001, landed, scratch):
@@ -233,16 +369,13 @@ def test_bloom_stream_within_membership_bounds(spark, sf001):
 
 
 def test_text_replay_with_one_second_batches(spark, scratch, capsys):
-    import os
-    import time
-
     from reachkit.sources.messages import text_messages
 
     src, base = f"{scratch}/text", f"{scratch}/out"
     os.makedirs(src)
     with open(f"{src}/part0.txt", "w") as fh:
         fh.write("\n".join(line_for(u).decode() for u in range(0, 40)) + "\nnot a line\n")
-    query = reach.start_reach(spark, text_messages(spark, src), base, "exact",
+    query = reach.start_reach(spark, text_messages(spark, src), base, approx=False, exact=True,
                               trigger={"processingTime": "1 second"}, wait=False, echo=True)
     try:
         query.processAllAvailable()
@@ -252,55 +385,27 @@ def test_text_replay_with_one_second_batches(spark, scratch, capsys):
         query.processAllAvailable()
     finally:
         query.stop()
-    final = {r.audience: r for r in reach.final_exact(spark, base).collect()}
-    assert final["all"].users_overall == 60 and final["all"].records == 80
-    assert final["male"].users_overall == 30 and final["age_18_34"].users_overall == 12
-    assert final["male&age_18_34"].users_overall == 6
-    assert reach.read_quarantine(spark, base).count() == 1
+    final = {r.audience: r for r in reach.totals(spark, base).collect()}
+    assert {a: r.users_overall for a, r in final.items()} == {a: len(u) for a, u in audiences_of(range(60)).items()}
+    assert final["all"].records == 80 and reach.read_quarantine(spark, base).count() == 1
     assert "users_overall" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("method", ["approx", "exact"])
-def test_example_feed_at_real_cardinality(spark, scratch, method):
-    # Made-up feed of 100,000 users, one event each, in four files (one per bus partition).
+def test_many_users(spark, scratch):
+    # A made-up feed of 100,000 users in four files, one for each bus partition.
     src, base = f"{scratch}/in", f"{scratch}/out"
     for part in range(4):
-        ids = list(range(part, 100_000, 4))
         rows = [("site_views", part, i, T0 + datetime.timedelta(milliseconds=i), None, line_for(u))
-                for i, u in enumerate(ids)]
+                for i, u in enumerate(range(part, 100_000, 4))]
         write_batch(src, f"p{part}", rows)
     stream = landed_messages(spark, src, streaming=True, max_files_per_trigger=2)
-    reach.start_reach(spark, stream, base, method)
-    final = {r.audience: r for r in (reach.final_approx if method == "approx" else reach.final_exact)(
-        spark, base).collect()}
-    want = {"all": 100_000, "male": 50_000, "age_18_34": 20_000, "male&age_18_34": 10_000}
-    assert final["all"].records == 100_000 and final["male"].records == 50_000
-    for aud, n in want.items():
-        got = final[aud].users_overall
-        if method == "exact":
-            assert got == n, (aud, got)
-        elif aud == "male&age_18_34":
-            assert abs(got - n) <= 0.05 * 60_000, (aud, got)
-        else:
-            assert abs(got - n) <= 0.05 * n, (aud, got)
+    reach.start_reach(spark, stream, base, approx=True, exact=True)
+    want = audiences_of(range(100_000))
+    for r in reach.totals(spark, base).collect():
+        assert close(r.users_overall, len(want[r.audience]), r.method, len(want["male"] | want["age_18_34"]))
     assert reach.read_report(spark, base).select("batch_id").distinct().count() == 2
 
 
-def test_exact_job_runs_continuously_and_stops(spark, scratch):
-    src, base = f"{scratch}/in", f"{scratch}/out"
-    write_batch(src, "b0", view_rows(list(range(0, 30)), 0, T0) + [("site_views", 0, 99, T0, None, b"bad")])
-    stream = landed_messages(spark, src, streaming=True)
-    job = reach.start_exact_reach(spark, stream, base, trigger={"processingTime": "1 second"}, wait=False)
-    try:
-        job.processAllAvailable()
-        assert job.isActive
-    finally:
-        job.stop()
-    assert not job.isActive
-    assert {r.audience: r.users_overall for r in reach.final_exact(spark, base).collect()}["all"] == 30
-    assert reach.read_quarantine(spark, base).count() == 1
-
-
 def test_stream_source_equals_batch_source(spark, sf001, landed, scratch):
     from reachkit.sources import messages as msgs
 
