@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from reachkit.plans import (activity, bloom_jobs, classify, events_reach, ingest, profiles, report,
-                            segment_overlap, sketch_reach, view_counts)
+from reachkit.plans import (activity, asset_plan, bloom_jobs, classify, events_reach, ingest, profiles, report,
+                            segment_overlap, sessions, sketch_reach, view_counts)
 from reachkit.streaming import jobs as stream_jobs
 
 MODULES = [events_reach, view_counts, sketch_reach, report, segment_overlap, activity, ingest, profiles,
-           bloom_jobs, classify, stream_jobs]
+           bloom_jobs, classify, sessions, asset_plan, stream_jobs]
 
 # Building blocks that share the job signature but return intermediate data or a stream.
 NOT_JOBS = {"build_segment_filters", "build_stored_sketches", "catalog_specs", "classify_lines", "message_stream",

@@ -290,3 +290,50 @@ def asof_segment_reach_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = days.withColumn("segment_name", F.explode(F.array(*[F.lit(n) for n in preds])))
     return grid.join(per_seg, ["day", "segment_name"], "left").select(
         "day", "segment_name", F.coalesce("users", F.lit(0)).cast("bigint").alias("users"))
+
+
+SITE_VIEW_LABEL_FILL_SQL = f"""
+WITH {_HISTORY_CTE},
+v AS (SELECT DISTINCT view_id, user_id, asset_id, arrival_ts, age_id, user_seg FROM site_views),
+j AS (
+  SELECT v.*, h.age_id AS pa, h.user_seg AS ps FROM v
+  LEFT JOIN hist h ON h.user_id = v.user_id AND h.valid_from <= v.arrival_ts AND (h.valid_to IS NULL OR v.arrival_ts < h.valid_to)
+),
+u AS (
+  SELECT *, coalesce(age_id IN ('12-17', '18-34', '35-49', '50-64', '65+'), false) AS va, coalesce(user_seg IN ('M', 'F'), false) AS vs,
+         coalesce(pa IN ('12-17', '18-34', '35-49', '50-64', '65+'), false) AS ha, coalesce(ps IN ('M', 'F'), false) AS hs FROM j
+)
+SELECT view_id, user_id, asset_id, arrival_ts, CASE WHEN va THEN age_id WHEN ha THEN pa END AS age_id,
+       CASE WHEN vs THEN user_seg WHEN hs THEN ps END AS user_seg,
+       CASE WHEN va THEN 'view' WHEN ha THEN 'profile' ELSE 'none' END AS age_source,
+       CASE WHEN vs THEN 'view' WHEN hs THEN 'profile' ELSE 'none' END AS gender_source
+FROM u
+"""
+
+
+def fill_labels(views: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Views with unusable labels replaced by those of the profile in force when each view arrived.
+
+    A user's versions, at most one for each export, come as one row, so every view finds at most one match and keeps
+    its row. Views join on their user; adaptive execution splits a shared account's views over tasks.
+    """
+    once = views.select("view_id", "user_id", "asset_id", "arrival_ts", "age_id", "user_seg").dropDuplicates(["view_id"])
+    version = F.struct("valid_from", "valid_to", F.col("age_id").alias("age"), F.col("user_seg").alias("seg"))
+    by_user = prof.history(profiles).groupBy("user_id").agg(F.collect_list(version).alias("_versions"))
+    joined = once.join(by_user, "user_id", "left")
+    in_force = F.filter("_versions", lambda v: (v["valid_from"] <= F.col("arrival_ts")) & (v["valid_to"].isNull() | (F.col("arrival_ts") < v["valid_to"])))
+    joined = joined.withColumn("_profile", F.get(in_force, F.lit(0)))
+
+    def filled(own: str, theirs: str, usable: list[str], source: str) -> list:
+        mine, other = F.col(own).isin(usable), F.col(f"_profile.{theirs}").isin(usable)
+        return [F.when(mine, F.col(own)).when(other, F.col(f"_profile.{theirs}")).alias(own),
+                F.when(mine, "view").when(other, "profile").otherwise("none").alias(source)]
+
+    age, age_source = filled("age_id", "age", prof.ALLOWED_AGE_BANDS, "age_source")
+    seg, gender_source = filled("user_seg", "seg", prof.ALLOWED_GENDERS, "gender_source")
+    return joined.select("view_id", "user_id", "asset_id", "arrival_ts", age, seg, age_source, gender_source)
+
+
+def site_view_label_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site view once, its unusable age and gender labels filled from the user's profile at that time."""
+    return fill_labels(read_table(spark, data_dir, "site_views"), read_table(spark, data_dir, "user_profiles"))
