@@ -16,13 +16,19 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 PASSAGE_LETTERS = 50
 #: Lines within which a passage has so many letters.
 WINDOW_LINES = 8
+_ENOUGH = rf"^(?:[^\p{{L}}]*+\p{{L}}){{{PASSAGE_LETTERS}}}"
+
+
+def _letters(line: Column) -> Column:
+    """The letters of a line, counted no further than a passage needs."""
+    return F.when(line.rlike(_ENOUGH), PASSAGE_LETTERS).otherwise(F.length(F.regexp_replace(line, r"\P{L}+", "")))
 
 
 def _reach(letters: Column) -> Column:
     """How many of the first elements it takes to get enough letters; 0 where they are too few."""
-    found = F.aggregate(letters, F.struct(F.lit(0).alias("n"), F.lit(0).alias("lines")), lambda s, x: F.when(
-        s["n"] < PASSAGE_LETTERS, F.struct((s["n"] + x).alias("n"), (s["lines"] + 1).alias("lines"))).otherwise(s))
-    return F.when(found["n"] >= PASSAGE_LETTERS, found["lines"]).otherwise(0)
+    add = lambda s, x: F.when(s["n"] < PASSAGE_LETTERS, F.struct((s["n"] + x).alias("n"), (s["lines"] + 1).alias("lines"))).otherwise(s)
+    return F.aggregate(letters, F.struct(F.lit(0).alias("n"), F.lit(0).alias("lines")), add,
+                       lambda s: F.when(s["n"] >= PASSAGE_LETTERS, s["lines"]).otherwise(0))
 
 
 def _windows(docs: DataFrame, doc: str, text: str) -> DataFrame:
@@ -35,14 +41,16 @@ def _windows(docs: DataFrame, doc: str, text: str) -> DataFrame:
     rows = (rows.withColumn("_marks", F.transform("_lines", lambda s: F.sha2(s, 256)))
             .withColumn("_full", F.filter(F.transform("_lines", lambda s, i: F.when(F.trim(s, F.lit(WHITE_SPACE)) != "", i)),
                                           lambda i: i.isNotNull()))
-            .withColumn("_letters", F.transform("_full", lambda i: F.regexp_count(F.get("_lines", i), F.lit(r"\p{L}")))))
+            .withColumn("_letters", F.transform("_full", lambda i: _letters(F.get("_lines", i)))))
 
     def both_ways(_, k: Column) -> Column:
         """Windows from line ``k`` on and back, each as ``16 * its first line + its lines``."""
-        on = _reach(F.slice("_letters", k + 1, WINDOW_LINES))
         first = F.greatest(k - (WINDOW_LINES - 1), F.lit(0))
-        back = _reach(F.reverse(F.slice("_letters", first + 1, k - first + 1)))
-        return F.array(F.when(on > 0, k * 16 + on), F.when(back > 0, (k - back + 1) * 16 + back))
+        on = F.transform(F.array(_reach(F.slice("_letters", k + 1, WINDOW_LINES))), lambda n: F.when(n > 0, k * 16 + n))
+        back = F.transform(F.array(_reach(F.reverse(F.slice("_letters", first + 1, k - first + 1)))),
+                           lambda n: F.when(n > 0, (k - n + 1) * 16 + n))
+        # A line with enough letters is its own window, both ways.
+        return F.when(F.get("_letters", k) >= PASSAGE_LETTERS, F.array(k * 16 + 1)).otherwise(F.concat(on, back))
 
     def window(code: Column) -> Column:
         k, lines = F.floor(code / 16).cast("int"), code % 16

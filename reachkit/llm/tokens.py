@@ -13,9 +13,9 @@ from tokenizers import Tokenizer
 from reachkit.llm.texts import WHITE_SPACE, spread, utf8
 
 #: Words that a worker remembers, about 200 bytes each; a full memory is emptied.
-REMEMBERED = 100_000
+REMEMBERED = 400_000
 #: Bytes of text encoded at once. Encoding takes up to 30 times as much memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 2 << 20
 
 
 def _kind(c: int) -> int:

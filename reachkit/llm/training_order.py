@@ -155,7 +155,7 @@ def write_training_order(spark: SparkSession, data_dir: str, key: int = 20_240_2
     """Write all documents as token sequences in training order; report what each written record holds."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     tokenizer = tokenizer_file("word_bpe_49k.json")
-    sequences = stored(token_sequences(docs, tokenizer), "sequences")
+    sequences = stored(token_sequences(docs, tokenizer), "sequences", "zstd")
     placed, size = with_slots(sequences, key)
     path = new_run_dir(spark, "training_order")
     write_shards(placed, size, path)
