@@ -1,4 +1,7 @@
-"""Run a reach job by name: ``python -m reachkit list`` or ``python -m reachkit run JOB DATA_DIR``."""
+"""Run a reach job by name: ``python -m reachkit list`` or ``python -m reachkit run JOB DATA_DIR``.
+
+``python -m reachkit live SOURCE STATE_DIR`` counts a message stream every second until stopped.
+"""
 
 from __future__ import annotations
 
@@ -34,7 +37,21 @@ def main() -> None:
     run.add_argument("--master", default=os.environ.get("REACHKIT_MASTER", "local[*]"))
     run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
                      help="a job parameter, e.g. --param asset_id=40027489 or --param segments=male,age_18_34")
+    live = sub.add_parser("live", help="report reach every second until stopped")
+    live.add_argument("source", help="a folder where messages land as Parquet, or kafka://HOST:PORT")
+    live.add_argument("state_dir", help="where state and reports are kept; start again with it to go on")
+    live.add_argument("--topics", default="site_views", help="comma-separated topics")
+    live.add_argument("--approx", action=argparse.BooleanOptionalAction, default=True, help="estimated figures")
+    live.add_argument("--exact", action=argparse.BooleanOptionalAction, default=False, help="exact figures")
+    live.add_argument("--master", default=os.environ.get("REACHKIT_MASTER", "local[*]"))
     args = parser.parse_args()
+    if args.command == "live":
+        from reachkit.session import build_session
+        from reachkit.streaming.jobs import start_live
+
+        spark = build_session(args.master, "reachkit-live")
+        start_live(spark, args.source, args.state_dir, args.topics, args.approx, args.exact).awaitTermination()
+        return
 
     jobs = catalog()
     if args.command == "list":
