@@ -1,23 +1,27 @@
 """Language identification by known words first, then by ever shorter character n-grams.
 
 The model is fitted on a bounded number of labelled documents and has a bounded number of entries, so every
-task can hold all of it. Each word adds its log frequency in each language.
+task can hold all of it. Languages share both equally: a rare one keeps its words beside one with most of the
+documents. Each word adds its log frequency in each language.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachkit.llm.texts import separators, slices, split_words
 
-#: Labelled documents that a model is fitted on, and its entries per kind.
+#: Labelled documents that a model is fitted on (about so many, as they are drawn by hash), and its entries per kind.
 FIT_DOCS = 20_000
+#: The most frequent languages that a model tells apart.
+MOST_LANGUAGES = 1_000
 MOST_WORDS = 200_000
 MOST_GRAMS = 200_000
 LONGEST_GRAM = 4
@@ -72,10 +76,24 @@ class Model:
         return sums.argmax(axis=1), 1 / share.sum(axis=1)
 
 
+def _drawn(rows: DataFrame, most: int) -> tuple[DataFrame, int]:
+    """About ``most`` rows, the same number for each language that has enough, and the number of languages.
+
+    Rows are chosen where they are read, by the hash of their id, so no task gathers texts to rank them.
+    """
+    found = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    shares = [(r["lang"], most / len(found) / r["count"]) for r in found]
+    shares = F.broadcast(rows.sparkSession.createDataFrame(shares, "lang string, share double"))
+    place = F.pmod(F.xxhash64("doc"), F.lit(1 << 30)) / (1 << 30)
+    return rows.join(shares, "lang").where(place < F.col("share")).select("doc", "text", "lang"), len(found)
+
+
 def fit(labelled: DataFrame, doc: str = "doc_id", text: str = "text", lang: str = "lang", most: int = FIT_DOCS) -> Model | None:
-    """Fits a model on at most ``most`` documents with a text and a language; None if there are none."""
+    """Fits a model on about ``most`` documents with a text and a language; None if there are none."""
     rows = labelled.select(F.col(doc).alias("doc"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    rows = rows.where("text is not null and lang is not null").orderBy(F.xxhash64("doc"), "doc").limit(most)
+    rows, languages = _drawn(rows.where("text is not null and lang is not null"), most)
+    if not languages:
+        return None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -84,17 +102,19 @@ def fit(labelled: DataFrame, doc: str = "doc_id", text: str = "text", lang: str
             table = pa.table({"key": words.cast(pa.large_string()).cast(pa.string()), "lang": lang}).group_by(["key", "lang"]).aggregate([([], "count_all")])
             yield from table.rename_columns(["key", "lang", "n"]).combine_chunks().to_batches()
 
-    counts = rows.repartition("doc").mapInArrow(count, "key string, lang string, n long").groupBy("key", "lang").agg(F.sum("n").alias("n"))
-    words = counts.orderBy(F.desc("n"), "key", "lang").limit(MOST_WORDS).toArrow()
+    counts = rows.mapInArrow(count, "key string, lang string, n long").groupBy("key", "lang").agg(F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "key"))
+    words = counts.withColumn("place", place).where(F.col("place") <= MOST_WORDS // languages).drop("place").toArrow()
     if not words.num_rows:
         return None
-    pieces: dict[tuple[str, str], int] = {}
+    pieces: dict[str, Counter[str]] = defaultdict(Counter)
     for key, language, n in zip(*(words.column(c).to_pylist() for c in ("key", "lang", "n"))):
         for size in range(1, LONGEST_GRAM + 1):
             for gram in grams(key, size):
-                pieces[gram, language] = pieces.get((gram, language), 0) + n
-    top = sorted(pieces.items(), key=lambda x: (-x[1], x[0]))[:MOST_GRAMS]
-    return Model(words, pa.table({"key": [k for (k, _), _ in top], "lang": [v for (_, v), _ in top], "n": [n for _, n in top]}))
+                pieces[language][gram] += n
+    top = [(gram, language, n) for language, found in pieces.items()
+           for gram, n in sorted(found.items(), key=lambda x: (-x[1], x[0]))[:MOST_GRAMS // languages]]
+    return Model(words, pa.table(dict(zip(("key", "lang", "n"), map(list, zip(*top))))))
 
 
 def predict(docs: DataFrame, model: Model | None, doc: str = "doc_id", text: str = "text") -> DataFrame:

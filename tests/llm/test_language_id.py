@@ -22,3 +22,12 @@ def test_backoff_and_odd_texts(spark):
     assert got[2].lang_pred == "de" and got[6].lang_pred in ("de", "en")
     assert all(0 <= r.score <= 1 for r in got.values()) and got[3].score == 0
     assert {r.lang_pred for r in predict(docs, fit(known.limit(0))).collect()} == {"und"}
+
+
+def test_rare_language_beside_a_very_frequent_one(spark):
+    # Made-up words: every "aa" text has words of its own, which would fill the model if entries were ranked together.
+    many = spark.range(30_000).selectExpr("id", "concat('ka', id, 'x tolo mera') text", "'aa' lang")
+    few = spark.createDataFrame([(-k, "tolo vunu sipi", "bb") for k in range(1, 6)], many.schema)
+    model = fit(many.union(few), "id", most=100)
+    docs = spark.createDataFrame([(1, "vunu sipi"), (2, "mera tolo")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in predict(docs, model).collect()} == {1: "bb", 2: "aa"}
