@@ -36,6 +36,8 @@ MOST_FREQUENT = 1_000_000
 COUNTED_AT_ONCE = 8_000_000
 #: Bits that sum up a whole set, at least; larger sets have the next power of two.
 BITS = 1024
+#: 64-bit numbers of the short bitmap that goes along while groups are compared.
+BRIEF = 8
 _TABLE = separators(WHITE_SPACE, lower=True)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -105,7 +107,7 @@ def set_bits(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
-    """Size of each document's set, a key for the set, a key for its prefix and size, the prefix itself, and its bitmap."""
+    """Size of each document's set, a key for the set, a key for its prefix and size, the prefix itself, and its bitmaps."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,24 +115,25 @@ def signatures(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
         frequent = np.append(shared.value[order], np.uint64(2**64 - 1))
         rank = np.append(order + 1, 0)
         for batch in slices(batches, "text"):
-            columns: list[list] = [[], [], [], [], []]
+            columns: list[list] = [[], [], [], [], [], []]
             for shingles in shingle_sets(batch.column("text")):
                 size = shingles.size
                 place = np.searchsorted(frequent, shingles)
                 late = np.where(frequent[place] == shingles, rank[place], 0)
                 reach = size - -(-similar * size // 100) + 1 if size else 0
                 prefix = shingles[np.argsort(late, kind="stable")[:reach]] if late.any() else shingles[:reach]
+                bits = set_bits(shingles)
                 for column, value in zip(columns, (
                         size, blake2b(shingles.tobytes(), digest_size=16).digest(),
                         blake2b(prefix.tobytes() + size.to_bytes(8, "little"), digest_size=16).digest(), prefix.view(np.int64),
-                        set_bits(shingles))):
+                        bits, np.bitwise_xor.reduce(bits.reshape(-1, BRIEF)))):
                     column.append(value)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, columns, (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())))],
-                ["doc_id", "n_shingles", "set_key", "group_key", "prefix", "bits"])
+                [batch.column("doc_id"), *map(pa.array, columns, (pa.int64(), pa.binary(), pa.binary(), *[pa.list_(pa.int64())] * 3))],
+                ["doc_id", "n_shingles", "set_key", "group_key", "prefix", "bits", "brief"])
 
     return docs.mapInArrow(sign, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, "
-                                 "set_key binary, group_key binary, prefix array<long>, bits array<long>")
+                                 "set_key binary, group_key binary, prefix array<long>, bits array<long>, brief array<long>")
 
 
 def _can_link(x: str, y: str, similar: int) -> Column:
@@ -138,6 +141,12 @@ def _can_link(x: str, y: str, similar: int) -> Column:
     return F.expr(f"{100 + similar} * least({x}.size - {x}.at, {y}.size - {y}.at) >= {similar} * ({x}.size + {y}.size)")
 
 
+def _alike(x: str, y: str, similar: int) -> Column:
+    """Whether two groups' short bitmaps allow a link; groups of several sets have none and always pass."""
+    differ = " + ".join(f"bit_count({x}.brief[{k}] ^ {y}.brief[{k}])" for k in range(BRIEF))
+    return F.expr(f"coalesce({100 + similar} * ({x}.size + {y}.size - ({differ})) >= {2 * similar} * ({x}.size + {y}.size), true)")
+
+
 def _folded(bits: Column, longs: Column) -> Column:
     """The bitmap with half as many bits if it has more than ``longs`` numbers."""
     half = F.zip_with(F.slice(bits, F.lit(1), longs), F.slice(bits, longs + 1, longs), lambda x, y: x.bitwiseXOR(y))
@@ -202,13 +211,14 @@ def near_duplicates(docs: DataFrame, similar: int = SIMILAR, doc: str = "doc_id"
     # All other pairs that the sizes and positions allow, unless both are in one component by now.
     labels = members.join(joined, "node", "left").select("group", "node", F.coalesce("component", "node").alias("component"))
     labels = stored(labels, "labels")
-    spans = labels.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    main = spans.select(F.col("group").alias("c"), F.col("low").alias("main"))
-    rows = lists.join(spans, "group")
-    rows = rows.join(main, rows["centre.group"] == main["c"]).select("shingle", "group", "size", "at", "low", "high", "main")
+    spans = labels.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n_sets"))
+    briefs = spans.join(signed.select(F.col("doc_id").alias("group"), "brief"), "group").withColumn("brief", F.when(F.col("n_sets") == 1, F.col("brief")))
+    # Every list holds its centre, so the centre's component needs no join on a group that leads many lists.
+    main = F.max(F.when(F.col("group") == F.col("centre.group"), F.col("low"))).over(Window.partitionBy("shingle"))
+    rows = lists.join(briefs, "group").select("shingle", "group", "size", "at", "low", "high", "brief", main.alias("main"))
     apart = rows.where("low != high or low != main")
     near = (apart.alias("x").join(rows.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group"))
-                                  & F.expr("x.low != y.low or x.low != x.high or y.low != y.high") & _can_link("x", "y", similar))
+                                  & F.expr("x.low != y.low or x.low != x.high or y.low != y.high") & _can_link("x", "y", similar) & _alike("x", "y", similar))
             .select(F.col("x.group").alias("g"), F.col("y.group").alias("h")).distinct())
     near = near.union(spans.where("low != high").select("group", "group"))
     rest = (near.join(labels.toDF("g", "a", "p"), "g").join(labels.toDF("h", "b", "q"), "h").where("p != q")
