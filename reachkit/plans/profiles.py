@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reachkit.functions.audiences import defined_audiences, matching_names, segment_defs_rows
 from reachkit.functions.timecols import utc_date
 from reachkit.operators import profiles as prof
-from reachkit.session import new_run_dir
+from reachkit.session import new_run_dir, spread_by
 from reachkit.sources.tables import read_table
 from reachkit.streaming.state import completed_keys, write_partition
 
@@ -269,7 +269,8 @@ def asof_segment_reach_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     On the days between a version's first and last, any view of the user counts, so
     one row per user and day is joined. Only on a version's first and last day do
     the views' times matter; those joins are on user and day, which spreads a heavy
-    account over its days.
+    account over its days. Rows are dealt over many tasks before each join and count,
+    so that no task sorts a large share of the views.
     """
     defs = segment_defs_rows(read_table(spark, data_dir, "segment_defs"))
     preds = defined_audiences(defs)
@@ -278,14 +279,14 @@ def asof_segment_reach_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = prof.history(read_table(spark, data_dir, "user_profiles")).select(
         "user_id", "valid_from", "valid_to", "age_id", "user_seg",
         utc_date("valid_from").alias("first_day"), utc_date("valid_to").alias("last_day"))
-    between = (hits.select("user_id", "day").distinct().join(hist, "user_id")
+    between = (spread_by(hits.select("user_id", "day").distinct(), "user_id").join(hist, "user_id")
                .where((F.col("day") > F.col("first_day")) & (F.col("last_day").isNull() | (F.col("day") < F.col("last_day")))))
     ends = hist.withColumn("day", F.explode(F.array_distinct(F.array("first_day", "last_day"))))
-    at_ends = hits.join(ends, ["user_id", "day"]).where(
+    at_ends = spread_by(hits, "user_id", "day").join(ends, ["user_id", "day"]).where(
         (F.col("arrival_ts") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("arrival_ts") < F.col("valid_to"))))
-    matched = between.select("day", "user_id", "age_id", "user_seg").union(at_ends.select("day", "user_id", "age_id", "user_seg"))
-    per_seg = (matched.select("day", "user_id", F.explode(matching_names(preds)).alias("segment_name"))
-               .groupBy("day", "segment_name").agg(F.count_distinct("user_id").alias("users")))
+    matched = between.select("day", "user_id", "age_id", "user_seg").union(at_ends.select("day", "user_id", "age_id", "user_seg").distinct())
+    per_seg = (spread_by(matched, "user_id", "day").select("day", "user_id", F.explode(matching_names(preds)).alias("segment_name"))
+               .distinct().groupBy("day", "segment_name").agg(F.count(F.lit(1)).alias("users")))
     days = views.select(utc_date("arrival_ts").alias("day")).distinct()
     grid = days.withColumn("segment_name", F.explode(F.array(*[F.lit(n) for n in preds])))
     return grid.join(per_seg, ["day", "segment_name"], "left").select(
