@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachkit.functions.timecols import MICROS_PER_HOUR, utc_floor
+from reachkit.session import spread_by
 from reachkit.sources.tables import read_table
 
 SITE_SESSIONS_SQL = """
@@ -36,7 +37,7 @@ def sessions(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
     time = F.coalesce("view_ts", "arrival_ts")
     rows = views.where(F.col("user_id").isNotNull()).select("view_id", "user_id", "asset_id", time.alias("t"), utc_floor(time, MICROS_PER_HOUR).alias("hour"))
     # One shuffle serves the copies, the order within an hour and the pieces.
-    rows = rows.repartition("user_id", "hour").dropDuplicates(["user_id", "hour", "view_id"])
+    rows = spread_by(rows, "user_id", "hour").dropDuplicates(["user_id", "hour", "view_id"])
     pieces = _numbered(rows, ["user_id", "hour"], ["t", "view_id"], "t", "t", gap).groupBy("user_id", "hour", "_nth").agg(
         F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("n"), F.collect_set("asset_id").alias("seen"),
         F.min_by("asset_id", F.struct("t", "view_id")).alias("entry"), F.max_by("asset_id", F.struct("t", "view_id")).alias("exit"))

@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from reachkit.plans import profiles
+from reachkit.plans import profiles, sessions
 from reachkit.session import spread_by
 
 T = datetime.datetime(2026, 3, 1, 12, tzinfo=datetime.timezone.utc)
@@ -14,7 +14,8 @@ def test_small_partitions_are_not_joined(spark):
     assert spread_by(spark.range(100), "id").rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@pytest.mark.parametrize("job,shuffles", [(profiles.asof_segment_reach_daily, 3)])
+@pytest.mark.parametrize("job,shuffles", [(sessions.site_sessions, 1),
+                                          (profiles.asof_segment_reach_daily, 3)])
 def test_views_are_spread(spark, sf001, job, shuffles):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_NUM") == shuffles
