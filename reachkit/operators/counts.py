@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachkit.functions.timecols import utc_date, utc_hour
+from reachkit.session import spread_by
 
 
 def project_ids(views: DataFrame, batch_col: Column | None = None, id_col: str = "user_id") -> DataFrame:
@@ -31,6 +32,19 @@ def views_per_user(views: DataFrame) -> DataFrame:
             .agg(F.count_distinct("view_id").alias("views")))
 
 
+def views_and_users(views: DataFrame, *groups: str) -> DataFrame:
+    """Distinct view ids and user ids per group.
+
+    Nearly every view id is new, so collecting them where the views are read would only fill memory: each id becomes a
+    row, and all rows are dealt over many tasks before repeats are dropped.
+    """
+    ids = F.array(F.struct(F.lit(True).alias("is_view"), F.col("view_id").alias("id")),
+                  F.struct(F.lit(False).alias("is_view"), F.col("user_id").alias("id")))
+    once = spread_by(views.select(*groups, F.inline(ids)), *groups, "is_view", "id").distinct()
+    known = F.col("id").isNotNull()
+    return once.groupBy(*groups).agg(F.count_if(known & F.col("is_view")).alias("views"), F.count_if(known & ~F.col("is_view")).alias("users"))
+
+
 def dedupe_views(views: DataFrame) -> DataFrame:
     """One row per view id. Rows sharing a view id are identical copies, so any one serves."""
     return views.dropDuplicates(["view_id"])

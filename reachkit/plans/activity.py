@@ -75,9 +75,8 @@ FROM site_views GROUP BY 1, 2
 
 def reach_by_asset_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct views and users per asset and day, catalog or not."""
-    views = read_table(spark, data_dir, "site_views")
-    return views.groupBy(utc_date("arrival_ts").alias("day"), "asset_id").agg(
-        F.count_distinct("view_id").alias("views"), F.count_distinct("user_id").alias("users"))
+    views = read_table(spark, data_dir, "site_views").withColumn("day", utc_date("arrival_ts"))
+    return counts.views_and_users(views, "day", "asset_id")
 
 
 REACH_BY_ASSET_SEGMENT_SQL = """
@@ -242,5 +241,4 @@ def late_view_report(spark: SparkSession, data_dir: str) -> DataFrame:
     views = read_table(spark, data_dir, "site_views").select("view_id", "user_id", "view_ts", "arrival_ts")
     banded = views.select("view_id", "user_id", utc_date("arrival_ts").alias("day"),
                           lateness_band(F.col("arrival_ts"), F.col("view_ts")).alias("band"))
-    return banded.groupBy("day", "band").agg(F.count_distinct("view_id").alias("views"),
-                                             F.count_distinct("user_id").alias("users"))
+    return counts.views_and_users(banded, "day", "band")
