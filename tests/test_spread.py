@@ -1,15 +1,11 @@
 """Large tables are sorted and hashed in as many tasks as the session has shuffle partitions, not as few as cores."""
 
-import datetime
-
 import pytest
 
 from reachkit.operators.counts import views_and_users
 from reachkit.plans import activity, profiles, sessions
 from reachkit.session import spread_by
 
-T = datetime.datetime(2026, 3, 1, 12, tzinfo=datetime.timezone.utc)
-
 
 def test_small_partitions_are_not_joined(spark):
     assert spread_by(spark.range(100), "id").rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
